@@ -51,14 +51,16 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     """Non-null records decoded, one row per input row (before de-duplication).
 
     Columns: topic, partition, offset, timestamp, key (text), value (text),
-    reason, is_json_null, clientName, amount, transactionDateTime.
+    raw_key and raw_value (the original bytes), reason, is_json_null,
+    clientName, amount, transactionDateTime.
     """
     text = utf8_text("value")
     return (logs.drop_null_records(log)
             .select("topic", "partition", "offset", "timestamp",
                     utf8_text("key").alias("key"), text.alias("value"),
+                    F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
                     J.transaction(text).alias("t"))
-            .select("topic", "partition", "offset", "timestamp", "key", "value", "t.*"))
+            .select("topic", "partition", "offset", "timestamp", "key", "value", "raw_key", "raw_value", "t.*"))
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
@@ -349,3 +351,65 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int
            .agg(F.count(F.lit(1)).alias("records"), q.alias("q")))
     return out.select("day", "records",
                       *[F.col("q")[i].cast(J.AMOUNT_TYPE).alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
+
+
+def client_account_links_from(valid: DataFrame) -> DataFrame:
+    """Group keys that share a client name, directly or through a chain of keys.
+
+    ``group_id`` is the smallest key of the component in code point order.
+    """
+    from logfold.operators.graph import component_labels
+
+    edges = valid.where(F.col("clientName").isNotNull()).select("key", "clientName")
+    labels = component_labels(edges, item="key", attribute="clientName")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select("key", F.col("label").alias("group_id"), "group_size")
+
+
+def client_account_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account keys belonging to one client because they share client names."""
+    return client_account_links_from(valid_transactions(_txn_log(spark, tables_dir)))
+
+
+def anomaly_scores_from(valid: DataFrame, chunk_size: int = ordered.DEFAULT_CHUNK) -> DataFrame:
+    """Score each valid transaction for how unusual it is for its account.
+
+    Components, each 0 when the transaction looks ordinary:
+
+    * ``amount_z``: robust distance of the amount from the account's median,
+      in units of 1.4826 x the median absolute deviation (approximate, per key);
+    * ``name_mismatch``: 1 if the client name is not the account's most frequent
+      name (null counts as a name);
+    * ``lateness_hours``: how far the transaction time lies behind the latest time
+      already seen for the account, in hours.
+
+    ``score`` = min(|amount_z|, 10) + 2 x name_mismatch + min(lateness_hours / 24, 3);
+    ``flagged`` when the score is at least 3. Per-key statistics come from grouped
+    aggregates with map-side combine and are joined back on the key (adaptive
+    execution splits a skewed key's join partition).
+    """
+    amount = F.col("amount").cast("double")
+    med = (valid.groupBy("key")
+           .agg(F.percentile_approx(amount, 0.5, 1000).alias("_med"),
+                F.mode(F.coalesce(F.col("clientName"), F.lit("\u0000"))).alias("_mode"),
+                F.count(F.lit(1)).alias("_n")))
+    dev = (valid.join(med.select("key", "_med"), "key")
+           .groupBy("key").agg(F.percentile_approx(F.abs(amount - F.col("_med")), 0.5, 1000).alias("_mad")))
+    late = ordered.running_totals(valid, group=["key"], order_major=["partition"], offset="offset",
+                                  maxes={"_seen": "transactionDateTime"}, inclusive=False, chunk_size=chunk_size)
+    j = late.join(med, "key").join(dev, "key")
+    scale = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(0.01))
+    z = (amount - F.col("_med")) / scale
+    mismatch = (F.coalesce(F.col("clientName"), F.lit("\u0000")) != F.col("_mode")).cast("int")
+    lag_us = _ntz_micros("_seen") - _ntz_micros("transactionDateTime")
+    hours = F.greatest(F.coalesce(lag_us, F.lit(0)), F.lit(0)) / F.lit(3_600_000_000.0)
+    out = j.select("key", "partition", "offset", "amount", "clientName", "transactionDateTime",
+                   z.alias("amount_z"), mismatch.alias("name_mismatch"), hours.alias("lateness_hours"))
+    score = (F.least(F.abs("amount_z"), F.lit(10.0)) + F.lit(2.0) * F.col("name_mismatch")
+             + F.least(F.col("lateness_hours") / F.lit(24.0), F.lit(3.0)))
+    return out.withColumn("score", score).withColumn("flagged", F.col("score") >= F.lit(3.0))
+
+
+def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid transaction scored for how unusual it is for its account."""
+    return anomaly_scores_from(_ordered_valid(spark, tables_dir))

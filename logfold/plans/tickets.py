@@ -24,6 +24,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logfold.functions import avro
 from logfold.functions import json_payloads as J
@@ -314,7 +315,7 @@ def rejected_sales_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.size("seats")).cast("long").alias("seats_in_dropped"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_title(titles: pd.Series) -> pd.Series:
     """NFC, trimmed, inner white space collapsed to one space, then lower-cased."""
     return titles.map(lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).split()).lower())
