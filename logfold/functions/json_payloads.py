@@ -13,7 +13,7 @@ the number text, never through floating point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,103 +42,107 @@ def parse_single_json(text: str | Column) -> Column:
     return F.try_parse_json(wrapped)
 
 
-def json_status(text: str | Column) -> tuple[Column, Column]:
-    """Return ``(reason, value)`` for a JSON object payload.
+def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> DataFrame:
+    """Parse ``text`` once and add typed-field helper columns in separate projections.
 
-    ``reason`` is ``malformed``, ``not_object`` or null; ``value`` is the variant
-    of the payload (null when malformed).
+    Each step is its own projection, and Spark keeps a projection whose expensive
+    output is used more than once, so every payload is parsed exactly once.
+    ``fields`` maps a field name to its expected kind: ``number``, ``integer``,
+    ``datetime`` or ``string``.
     """
-    w = parse_single_json(text)
-    single = (w.isNotNull()
-              & (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
-              & F.try_variant_get(w, "$[2]", "variant").isNull())
-    value = F.when(single, F.variant_get(w, "$[0]", "variant"))
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
-    reason = (F.when(~single | value.isNull(), F.lit("malformed"))
-              .when(~is_object, F.lit("not_object")))
-    return reason, value
-
-
-def field_type(value: Column, field: str) -> Column:
-    """Type name of a field of a variant object (null if missing, VOID if null)."""
-    return F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
-
-
-def json_number(value: Column, field: str, dtype: T.DecimalType = AMOUNT_TYPE) -> tuple[Column, Column]:
-    """``(ok, decimal)`` for a field that must be a JSON number in range."""
-    t = field_type(value, field)
-    num = F.try_variant_get(value, f"$.{field}", dtype.simpleString())
-    ok = (t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")) & num.isNotNull()
-    return ok, num
-
-
-def json_integer(value: Column, field: str) -> tuple[Column, Column]:
-    """``(ok, long)`` for a field that must be a JSON integer."""
-    t = field_type(value, field)
-    num = F.try_variant_get(value, f"$.{field}", "bigint")
-    return (t == F.lit("BIGINT")) & num.isNotNull(), num
-
-
-def json_local_datetime(value: Column, field: str) -> tuple[Column, Column]:
-    """``(ok, timestamp_ntz)`` for a field that must be an ISO local date-time string."""
-    t = field_type(value, field)
-    text = F.try_variant_get(value, f"$.{field}", "string")
-    ts = F.when((t == F.lit("STRING")) & text.rlike(ISO_LOCAL_DATE_TIME), text.try_cast("timestamp_ntz"))
-    return ts.isNotNull(), ts
+    w, v = f"{prefix}w", f"{prefix}v"
+    df = df.withColumn(w, parse_single_json(F.col(text)))
+    single = (F.col(w).isNotNull()
+              & (F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+              & F.try_variant_get(F.col(w), "$[2]", "variant").isNull())
+    trimmed = F.col(text)
+    df = df.select("*", F.when(single, F.variant_get(F.col(w), "$[0]", "variant")).alias(v),
+                   single.alias(f"{prefix}single"),
+                   trimmed.rlike(r"^[ \t\n\r]*\{").alias(f"{prefix}is_object"),
+                   trimmed.rlike(r"^[ \t\n\r]*null[ \t\n\r]*$").alias(f"{prefix}is_null")).drop(w)
+    cols = []
+    for name, kind in fields.items():
+        fv = F.try_variant_get(F.col(v), f"$.{name}", "variant")
+        cols.append(fv.alias(f"{prefix}f_{name}"))
+    df = df.select("*", *cols)
+    out = []
+    for name, kind in fields.items():
+        fv = F.col(f"{prefix}f_{name}")
+        t = F.schema_of_variant(fv)
+        if kind == "number":
+            val = F.try_variant_get(fv, "$", AMOUNT_TYPE.simpleString())
+            ok = (t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")) & val.isNotNull()
+        elif kind == "integer":
+            val = F.try_variant_get(fv, "$", "bigint")
+            ok = (t == F.lit("BIGINT")) & val.isNotNull()
+        elif kind == "datetime":
+            txt = F.try_variant_get(fv, "$", "string")
+            val = F.when((t == F.lit("STRING")) & txt.rlike(ISO_LOCAL_DATE_TIME), txt.try_cast("timestamp_ntz"))
+            ok = val.isNotNull()
+        else:
+            val = F.try_variant_get(fv, "$", "string")
+            ok = F.lit(True)
+        out += [val.alias(f"{prefix}val_{name}"), ok.alias(f"{prefix}ok_{name}")]
+    return df.select("*", *out).drop(*[f"{prefix}f_{n}" for n in fields], v)
+
+
+def _seal(df: DataFrame, prefix: str, outputs: list[Column]) -> DataFrame:
+    """Emit ``outputs`` through a one-row ``inline``, dropping helper columns.
+
+    A filter on a decoded column (say ``reason IS NULL``) is not pushed below a
+    generator, so it cannot pull copies of the parse into the filter.
+    """
+    keep = [c for c in df.columns if not c.startswith(prefix)]
+    return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
-def json_string(value: Column, field: str) -> Column:
-    """A text field; null when null or missing."""
-    return F.try_variant_get(value, f"$.{field}", "string")
+def _base_reason(prefix: str) -> Column:
+    return (F.when(~F.col(f"{prefix}single"), F.lit("malformed"))
+            .when(~F.col(f"{prefix}is_object"), F.lit("not_object")))
 
 
-def transaction(text: str | Column) -> Column:
-    """Decode a transaction payload into a struct with a ``reason``.
+def decode_transaction(df: DataFrame, text: str, prefix: str = "_t_") -> DataFrame:
+    """Add the decoded transaction of the JSON text column ``text``.
 
-    Fields: ``reason`` (null when valid; else ``malformed``, ``not_object``,
+    Added columns: ``reason`` (null when valid; else ``malformed``, ``not_object``,
     ``bad_amount`` or ``bad_time``, first match wins), ``is_json_null`` (the
-    payload is the JSON text ``null``), ``clientName``, ``amount`` (decimal(38,18))
-    and ``transactionDateTime`` (timestamp_ntz).
+    payload is the JSON text ``null``), ``clientName``, ``amount``
+    (decimal(38,18), exact) and ``transactionDateTime`` (timestamp_ntz).
     """
-    base, v = json_status(text)
-    amount_ok, amount = json_number(v, "amount")
-    time_ok, ts = json_local_datetime(v, "transactionDateTime")
-    reason = (F.when(base.isNotNull(), base)
-              .when(~amount_ok, F.lit("bad_amount"))
-              .when(~time_ok, F.lit("bad_time")))
-    is_null = base.isNotNull() & F.coalesce(F.schema_of_variant(v) == F.lit("VOID"), F.lit(False))
-    return F.struct(
-        reason.alias("reason"),
-        is_null.alias("is_json_null"),
-        json_string(v, "clientName").alias("clientName"),
-        F.when(reason.isNull(), amount).alias("amount"),
-        F.when(reason.isNull(), ts).alias("transactionDateTime"),
-    )
-
-
-def account_total(text: str | Column) -> Column:
-    """Decode a published account-total payload into a struct with a ``reason``.
+    d = _staged(df, text, {"clientName": "string", "amount": "number", "transactionDateTime": "datetime"}, prefix)
+    p = prefix
+    reason = (F.when(_base_reason(p).isNotNull(), _base_reason(p))
+              .when(~F.col(f"{p}ok_amount"), F.lit("bad_amount"))
+              .when(~F.col(f"{p}ok_transactionDateTime"), F.lit("bad_time")))
+    valid = reason.isNull()
+    return _seal(d, p, [reason.alias("reason"),
+                        (F.col(f"{p}single") & F.col(f"{p}is_null")).alias("is_json_null"),
+                        F.col(f"{p}val_clientName").alias("clientName"),
+                        F.when(valid, F.col(f"{p}val_amount")).alias("amount"),
+                        F.when(valid, F.col(f"{p}val_transactionDateTime")).alias("transactionDateTime")])
+
+
+def decode_account_total(df: DataFrame, text: str, prefix: str = "_a_") -> DataFrame:
+    """Add the decoded published account total of the JSON text column ``text``.
 
     Valid: one JSON object with a numeric ``totalAmount``, an integer
     ``transactionCount`` and an ISO local date-time ``latestTransactionDateTime``;
-    ``clientName`` may be null or missing. Reasons: ``malformed``, ``not_object``,
-    ``bad_amount``, ``bad_count``, ``bad_time``.
+    ``clientName`` may be null or missing. Added columns: ``reason`` (null, or
+    ``malformed``, ``not_object``, ``bad_amount``, ``bad_count``, ``bad_time``),
+    ``clientName``, ``totalAmount``, ``transactionCount``, ``latestTransactionDateTime``.
     """
-    base, v = json_status(text)
-    amount_ok, amount = json_number(v, "totalAmount")
-    count_ok, count = json_integer(v, "transactionCount")
-    time_ok, ts = json_local_datetime(v, "latestTransactionDateTime")
-    reason = (F.when(base.isNotNull(), base)
-              .when(~amount_ok, F.lit("bad_amount"))
-              .when(~count_ok, F.lit("bad_count"))
-              .when(~time_ok, F.lit("bad_time")))
-    return F.struct(
-        reason.alias("reason"),
-        json_string(v, "clientName").alias("clientName"),
-        F.when(reason.isNull(), amount).alias("totalAmount"),
-        F.when(reason.isNull(), count).alias("transactionCount"),
-        F.when(reason.isNull(), ts).alias("latestTransactionDateTime"),
-    )
+    d = _staged(df, text, {"clientName": "string", "totalAmount": "number", "transactionCount": "integer",
+                           "latestTransactionDateTime": "datetime"}, prefix)
+    p = prefix
+    reason = (F.when(_base_reason(p).isNotNull(), _base_reason(p))
+              .when(~F.col(f"{p}ok_totalAmount"), F.lit("bad_amount"))
+              .when(~F.col(f"{p}ok_transactionCount"), F.lit("bad_count"))
+              .when(~F.col(f"{p}ok_latestTransactionDateTime"), F.lit("bad_time")))
+    valid = reason.isNull()
+    return _seal(d, p, [reason.alias("reason"), F.col(f"{p}val_clientName").alias("clientName"),
+                        F.when(valid, F.col(f"{p}val_totalAmount")).alias("totalAmount"),
+                        F.when(valid, F.col(f"{p}val_transactionCount")).alias("transactionCount"),
+                        F.when(valid, F.col(f"{p}val_latestTransactionDateTime")).alias("latestTransactionDateTime")])
 
 
 def format_time(col: str | Column) -> Column:

@@ -42,3 +42,14 @@ def rekey(df: DataFrame, key: Column, keep_old_as: str | None = "old_key") -> Da
     if keep_old_as:
         df = df.withColumn(keep_old_as, F.col("key"))
     return df.withColumn("key", key)
+
+
+def sealed(df: DataFrame, col: str) -> DataFrame:
+    """Expose the computed column ``col`` through a one-row generator.
+
+    Spark pushes filters below projections by copying the projected expression
+    into the filter. For an expensive decode (a UDF or a parse) that means
+    running it twice; a filter on a generator's output stays above it.
+    """
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.inline(F.array(F.struct(F.col(col).alias(col)))))

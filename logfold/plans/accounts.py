@@ -48,32 +48,30 @@ def _ntz_micros(col: str) -> Column:
 
 
 def decode_transactions(log: DataFrame) -> DataFrame:
-    """Non-null records decoded, one row per input row (before de-duplication).
+    """Distinct records with a non-null key and value, decoded.
 
     Columns: topic, partition, offset, timestamp, key (text), value (text),
     raw_key and raw_value (the original bytes), reason, is_json_null,
     clientName, amount, transactionDateTime.
+
+    De-duplication comes first: its shuffle is on the near-unique record id, so
+    it is balanced whatever the key skew, and decoding then runs in parallel on
+    the shuffled partitions whatever the file layout.
     """
-    text = utf8_text("value")
-    return (logs.drop_null_records(log)
-            .select("topic", "partition", "offset", "timestamp",
-                    utf8_text("key").alias("key"), text.alias("value"),
-                    F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
-                    J.transaction(text).alias("t"))
-            .select("topic", "partition", "offset", "timestamp", "key", "value", "raw_key", "raw_value", "t.*"))
+    d = logs.distinct_records(logs.drop_null_records(log).select(
+        "topic", "partition", "offset", "timestamp", "key", "value"))
+    d = d.select("topic", "partition", "offset", "timestamp",
+                 utf8_text("key").alias("key"), utf8_text("value").alias("value"),
+                 F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
+    return J.decode_transaction(d, "value")
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
     """Distinct valid transactions: topic, partition, offset, timestamp, key,
-    clientName, amount, transactionDateTime.
-
-    Validity is decided before de-duplication (copies are identical), so the
-    de-duplicating shuffle carries only valid, already-typed rows.
-    """
-    d = (decode_transactions(log).where(F.col("reason").isNull())
-         .select("topic", "partition", "offset", "timestamp", "key",
-                 "clientName", "amount", "transactionDateTime"))
-    return logs.distinct_records(d)
+    clientName, amount, transactionDateTime."""
+    return (decode_transactions(log).where(F.col("reason").isNull())
+            .select("topic", "partition", "offset", "timestamp", "key",
+                    "clientName", "amount", "transactionDateTime"))
 
 
 def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) -> DataFrame:
@@ -85,7 +83,6 @@ def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) ->
     d = decode_transactions(log).where(F.col("reason").isNotNull())
     if not include_json_null:
         d = d.where(~F.col("is_json_null"))
-    d = logs.distinct_records(d.select("topic", "partition", "offset", "key", "value", "reason"))
     return d.select("partition", "offset", "key", "value", "reason")
 
 

@@ -99,7 +99,7 @@ def log_publish(spark: SparkSession, tables_dir: str, partitions: int = PUBLISH_
     """
     d = (decode_transactions(_read(spark, tables_dir, TXN_LOG)).where(F.col("reason").isNull())
          .select("topic", "partition", "offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value")))
-    return logs.assign_log_positions(logs.distinct_records(d), partitions)
+    return logs.assign_log_positions(d, partitions)
 
 
 def log_publish_job(spark: SparkSession, tables_dir: str, output_path: str,

@@ -29,9 +29,8 @@ def decode_totals(log: DataFrame) -> DataFrame:
     """Distinct records with a non-null key, decoded: partition, offset, key (text),
     value (text), reason, and the total fields (null unless valid)."""
     d = logs.distinct_records(log.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "value"))
-    return d.select("partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-                    J.account_total(utf8_text("value")).alias("t")).select(
-        "partition", "offset", "key", "value", "t.*")
+    d = d.select("partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    return J.decode_account_total(d, "value")
 
 
 def account_changelog_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

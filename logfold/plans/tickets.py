@@ -62,7 +62,8 @@ def decode_sales(log: DataFrame, reg: avro.Registry, reader_schema_id: int | Non
     Columns: topic, partition, offset, timestamp, key, value, sale.
     """
     d = logs.distinct_records(log.select("topic", "partition", "offset", "timestamp", "key", "value"))
-    return d.withColumn("sale", avro.decode_framed("value", reg, SALE_SUBJECT, reader_schema_id, writer_ids))
+    d = d.withColumn("sale", avro.decode_framed("value", reg, SALE_SUBJECT, reader_schema_id, writer_ids))
+    return records.sealed(d, "sale")
 
 
 def resolved_sales_from(log: DataFrame, reg: avro.Registry) -> DataFrame:
@@ -359,7 +360,7 @@ def distinct_seats_per_title_approx(spark: SparkSession, tables_dir: str, rsd: f
 def decode_summaries(log: DataFrame, reg: avro.Registry) -> DataFrame:
     """Distinct summary records with the decoded struct ``summary``."""
     d = logs.distinct_records(log.select("topic", "partition", "offset", "timestamp", "key", "value"))
-    return d.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT))
+    return records.sealed(d.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT)), "summary")
 
 
 def summary_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +374,7 @@ def summary_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_snapshot_from(log: DataFrame, reg: avro.Registry) -> DataFrame:
     """Latest live summary per key; a tombstone or undecodable latest value hides it."""
     latest = logs.latest_per_key(logs.distinct_records(log))
-    dec = latest.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT))
+    dec = records.sealed(latest.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT)), "summary")
     return dec.where(F.col("summary.reason").isNull()).select(
         "summary.movieTitle", "summary.ticketsSoldTotal", "summary.seatsSold")
 

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions import avro
+from logfold.functions import json_payloads as J
+from logfold.functions.text import utf8_text
+from logfold.operators import records
 from logfold.plans import accounts, tickets
 from logfold.sources import logs
 from logfold.streaming.changelog import ChangelogSink, collapse, read_changelog
@@ -39,16 +42,20 @@ HOURLY_KEY = ["movieTitle", "hour"]
 
 
 def _valid_transactions(stream: DataFrame, dedupe: bool) -> DataFrame:
-    d = (accounts.decode_transactions(stream).where(F.col("reason").isNull())
-         .select("topic", "partition", "offset", "timestamp", "key", "clientName", "amount", "transactionDateTime"))
-    return logs.distinct_records(d) if dedupe else d
+    d = logs.drop_null_records(stream).select("topic", "partition", "offset", "timestamp", "key", "value")
+    if dedupe:
+        d = logs.distinct_records(d)
+    d = d.select("topic", "partition", "offset", "timestamp",
+                 utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    return (J.decode_transaction(d, "value").where(F.col("reason").isNull())
+            .select("topic", "partition", "offset", "timestamp", "key", "clientName", "amount", "transactionDateTime"))
 
 
 def _counted_sales(stream: DataFrame, reg: avro.Registry, dedupe: bool) -> DataFrame:
     d = stream.select("topic", "partition", "offset", "timestamp", "key", "value")
     if dedupe:
         d = logs.distinct_records(d)
-    d = d.withColumn("sale", avro.decode_framed("value", reg, tickets.SALE_SUBJECT))
+    d = records.sealed(d.withColumn("sale", avro.decode_framed("value", reg, tickets.SALE_SUBJECT)), "sale")
     return (d.where(F.col("sale.reason").isNull())
             .select("partition", "offset", "timestamp", "sale.movieTitle", "sale.ticketCount", "sale.seats")
             .where(F.col("ticketCount") > 0).where(F.col("ticketCount") == F.size("seats")))

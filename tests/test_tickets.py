@@ -50,7 +50,7 @@ def test_odd_sales(spark, tables_dir):
               for r in tickets.tickets_by_cinema(spark, tables_dir).collect()}
     assert cinema == {"": (3, 4, 0), "hall": (1, 1, 900)}
     keyed = {(r.partition, r.offset): (r.key, r.old_key) for r in tickets.rekey_sales(spark, tables_dir).collect()}
-    assert keyed[(0, 1)] == ("Dune", b"S-1") and keyed[(2, 0)] == ("", None)
+    assert keyed[(0, 4)] == ("dune", b"dune") and keyed[(2, 0)] == ("", None) and (0, 1) not in keyed
     running = {(r.partition, r.offset): (r.ticketsSoldTotal, list(r.seatsSold))
                for r in tickets.running_ticket_summary(spark, tables_dir).collect()}
     assert running[(1, 0)] == (3, ["9Z", "1A", "1A"])
