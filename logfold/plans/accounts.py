@@ -50,8 +50,7 @@ def _ntz_micros(col: str) -> Column:
 def decode_transactions(log: DataFrame) -> DataFrame:
     """Distinct records with a non-null key and value, decoded.
 
-    Columns: topic, partition, offset, timestamp, key (text), value (text),
-    raw_key and raw_value (the original bytes), reason, is_json_null,
+    Columns: topic, partition, offset, key (text), value (text), raw_key and raw_value (the original bytes), reason, is_json_null,
     clientName, amount, transactionDateTime.
 
     De-duplication comes first: its shuffle is on the near-unique record id, so
@@ -59,18 +58,18 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     the shuffled partitions whatever the file layout.
     """
     d = logs.distinct_records(logs.drop_null_records(log).select(
-        "topic", "partition", "offset", "timestamp", "key", "value"))
-    d = d.select("topic", "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "key", "value"))
+    d = d.select("topic", "partition", "offset",
                  utf8_text("key").alias("key"), utf8_text("value").alias("value"),
                  F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
     return J.decode_transaction(d, "value")
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
-    """Distinct valid transactions: topic, partition, offset, timestamp, key,
-    clientName, amount, transactionDateTime."""
+    """Distinct valid transactions: topic, partition, offset, key, clientName,
+    amount, transactionDateTime."""
     return (decode_transactions(log).where(F.col("reason").isNull())
-            .select("topic", "partition", "offset", "timestamp", "key",
+            .select("topic", "partition", "offset", "key",
                     "clientName", "amount", "transactionDateTime"))
 
 

@@ -56,32 +56,33 @@ def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def decode_sales(log: DataFrame, reg: avro.Registry, reader_schema_id: int | None = None,
-                 writer_ids: list[int] | None = None) -> DataFrame:
+                 writer_ids: list[int] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct sale records with the decoded struct ``sale`` (see ``decode_framed``).
 
-    Columns: topic, partition, offset, timestamp, key, value, sale.
+    Columns: topic, partition, offset, value, the ``keep`` log columns (such as
+    key or timestamp) and sale. Only these columns are read and shuffled.
     """
-    d = logs.distinct_records(log.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    d = logs.distinct_records(log.select("topic", "partition", "offset", *keep, "value"))
     d = d.withColumn("sale", avro.decode_framed("value", reg, SALE_SUBJECT, reader_schema_id, writer_ids))
     return records.sealed(d, "sale")
 
 
-def resolved_sales_from(log: DataFrame, reg: avro.Registry) -> DataFrame:
+def resolved_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodable sales of any registered version, resolved to the newest schema."""
-    d = decode_sales(log, reg)
+    d = decode_sales(log, reg, keep=keep)
     fields = [f for f in d.schema["sale"].dataType.fieldNames() if f != "reason"]
     return d.where(F.col("sale.reason").isNull()).select(
-        "partition", "offset", "timestamp", "key", *[F.col(f"sale.{f}").alias(f) for f in fields])
+        "partition", "offset", *keep, *[F.col(f"sale.{f}").alias(f) for f in fields])
 
 
-def counted_sales_from(log: DataFrame, reg: avro.Registry) -> DataFrame:
-    """Decodable, consistent sales: partition, offset, timestamp, key, movieTitle,
-    cinema, ticketCount, seats, priceCents, schema_id."""
-    return resolved_sales_from(log, reg).where(records.consistent_sale())
+def counted_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decodable, consistent sales: partition, offset, the ``keep`` log columns,
+    schema_id, movieTitle, cinema, ticketCount, seats, priceCents."""
+    return resolved_sales_from(log, reg, keep).where(records.consistent_sale())
 
 
-def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir))
+def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep)
 
 
 def avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +136,13 @@ def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rekey_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted sales re-keyed by their exact title; the old key is kept."""
-    d = records.rekey(_counted(spark, tables_dir), F.col("movieTitle"), keep_old_as="old_key")
+    d = records.rekey(_counted(spark, tables_dir, keep=("key",)), F.col("movieTitle"), keep_old_as="old_key")
     return d.select("partition", "offset", "key", "old_key", "ticketCount", "seats")
 
 
 def observe_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input metrics of the ticket job per log partition, before any filter."""
-    d = decode_sales(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir))
+    d = decode_sales(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep=("key",))
     reason = F.col("sale.reason")
     return d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
@@ -218,7 +219,7 @@ def ticket_summary_avro_job(spark: SparkSession, tables_dir: str, output_path: s
     """
     reg = registry(spark, tables_dir)
     log, obs = records.tap(_log(spark, tables_dir, SALE_LOG), "ticket_input", input_metrics())
-    decoded = decode_sales(log, reg).persist()
+    decoded = decode_sales(log, reg, keep=("key",)).persist()
     try:
         (decoded.where(F.col("sale.reason").isNotNull())
          .select("partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
@@ -296,7 +297,7 @@ def hourly_from(counted: DataFrame) -> DataFrame:
 
 def hourly_ticket_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted sales and tickets per title per hour of log time."""
-    return hourly_from(_counted(spark, tables_dir))
+    return hourly_from(_counted(spark, tables_dir, keep=("timestamp",)))
 
 
 def tickets_by_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +360,7 @@ def distinct_seats_per_title_approx(spark: SparkSession, tables_dir: str, rsd: f
 
 def decode_summaries(log: DataFrame, reg: avro.Registry) -> DataFrame:
     """Distinct summary records with the decoded struct ``summary``."""
-    d = logs.distinct_records(log.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    d = logs.distinct_records(log.select("topic", "partition", "offset", "key", "value"))
     return records.sealed(d.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT)), "summary")
 
 

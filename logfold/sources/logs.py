@@ -60,13 +60,21 @@ def kafka_stream_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
 
 
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """One row per record id; rows repeated in full count once.
+    """One row per record; rows repeated in full count once.
 
-    This is a shuffle on the record id, which is close to unique, so it spreads
-    evenly whatever the key skew. Project and filter before calling it so the
-    shuffle carries only the needed columns.
+    Copies of a record (same topic, partition and offset) are equal in every
+    column, so in batch this is a plain ``distinct`` of the projected columns: a
+    hash aggregation whose shuffle is keyed by the whole (near-unique) row, so it
+    spreads evenly whatever the key skew, and whose partial step Spark skips when
+    it does not reduce rows. Project and filter before calling it so the shuffle
+    carries only the needed columns.
+
+    A streaming DataFrame is de-duplicated on the record id ``id_cols`` instead,
+    so that its state holds ids rather than whole rows.
     """
-    return df.dropDuplicates(id_cols or [c for c in RECORD_ID if c in df.columns])
+    if df.isStreaming:
+        return df.dropDuplicates(id_cols or [c for c in RECORD_ID if c in df.columns])
+    return df.distinct()
 
 
 def arrival(df: DataFrame | None = None) -> Column:
