@@ -121,3 +121,51 @@ def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_changelog_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the compacted changelog as a log table."""
     compact_changelog(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over the log tables
+# registered as views under their table names. Tests compare the jobs with them.
+
+NULL_FREE_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp
+FROM txn_log WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT partition, "offset" FROM txn_log),
+p AS (SELECT partition, "offset", lag("offset") OVER (PARTITION BY partition ORDER BY "offset") AS prev FROM o)
+SELECT partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1
+"""
+
+HOT_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key FROM txn_log WHERE key IS NOT NULL),
+kp AS (SELECT key, partition, count(*) AS n FROM r GROUP BY key, partition),
+k AS (SELECT key, partition, sum(n) OVER (PARTITION BY key) AS records,
+             row_number() OVER (PARTITION BY key ORDER BY n DESC, partition) AS rn FROM kp),
+t AS (SELECT sum(n) AS total FROM kp)
+SELECT key, CAST(records AS BIGINT) AS records, CAST(records AS DOUBLE) / total AS share, partition
+FROM k, t WHERE rn = 1 AND records > 0.01 * total
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", key, value FROM txn_log),
+p AS (SELECT partition, "offset", key, value,
+             lag("offset") OVER w AS previous_offset, lag(key) OVER w AS prev_key, lag(value) OVER w AS prev_value
+      FROM r WINDOW w AS (PARTITION BY partition ORDER BY "offset"))
+SELECT partition, "offset", previous_offset, key FROM p
+WHERE key IS NOT NULL AND value IS NOT NULL AND prev_key = key AND prev_value = value
+"""
+
+LATEST_VALUE_PER_KEY_SQL = """
+WITH r AS (SELECT DISTINCT key, value, partition, "offset" FROM account_changelog WHERE key IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY partition DESC, "offset" DESC) AS rn FROM r)
+SELECT key, value, partition, "offset" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+COMPACTED_CHANGELOG_SQL = """
+WITH r AS (SELECT DISTINCT key, value, topic, partition, "offset", timestamp FROM account_changelog
+           WHERE key IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY partition DESC, "offset" DESC) AS rn FROM r)
+SELECT key, value, topic, partition, "offset", timestamp FROM l WHERE rn = 1
+"""
