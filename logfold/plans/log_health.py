@@ -110,7 +110,8 @@ def log_publish_job(spark: SparkSession, tables_dir: str, output_path: str,
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account-totals changelog collapsed to its current value per key."""
-    return logs.latest_per_key(logs.distinct_records(_read(spark, tables_dir, ACCOUNT_CHANGELOG)))
+    log = _read(spark, tables_dir, ACCOUNT_CHANGELOG).select("topic", "partition", "offset", "key", "value")
+    return logs.latest_per_key(logs.distinct_records(log))
 
 
 def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
