@@ -184,3 +184,57 @@ def run_windowed_account_totals(spark: SparkSession, source: str, checkpoint: st
     if not _exists(spark, output):
         return spark.createDataFrame([], result.schema)
     return read_changelog(spark, output).drop("version")
+
+
+RUNNING_OUTPUT = ("key string, partition int, offset bigint, clientName string, totalAmount decimal(38,18), "
+                  "transactionCount bigint, latestTransactionDateTime timestamp_ntz")
+RUNNING_STATE = "total string, count bigint, latest timestamp_ntz"
+
+
+def _running_step(key, batches, state):
+    """Fold one key's records of a micro-batch in arrival order, emitting a row each."""
+    from decimal import Decimal
+
+    import pandas as pd
+
+    if state.exists:
+        total_text, count, latest = state.get
+        total = Decimal(total_text)
+    else:
+        total, count, latest = Decimal(0), 0, None
+    rows = pd.concat(list(batches)).sort_values(["partition", "offset"])
+    out = []
+    for r in rows.itertuples(index=False):
+        total += Decimal(r.amount)
+        count += 1
+        t = r.transactionDateTime
+        latest = t if latest is None or t > latest else latest
+        out.append((r.key, r.partition, r.offset, r.clientName, total, count, latest))
+    state.update((str(total), count, latest))
+    yield pd.DataFrame(out, columns=["key", "partition", "offset", "clientName", "totalAmount",
+                                     "transactionCount", "latestTransactionDateTime"])
+
+
+def running_account_totals_stream(stream: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Per-record changelog of account totals over a stream (append mode).
+
+    Each key keeps its running total, count and latest time as state; within a
+    micro-batch its records are folded in arrival order, so the rows equal the
+    batch per-record changelog when each key's records arrive in offset order.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    valid = _valid_transactions(stream, dedupe).select(
+        "key", "partition", "offset", "clientName", "amount", "transactionDateTime")
+    return valid.groupBy("key").applyInPandasWithState(
+        _running_step, RUNNING_OUTPUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def run_running_account_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the per-record changelog to ``output``; return every row written."""
+    result = running_account_totals_stream(logs.read_log_stream(spark, source, max_files_per_trigger))
+    run_to_end(start_changelog_query(result, checkpoint, output, output_mode="append"))
+    if not _exists(spark, output):
+        return spark.createDataFrame([], result.schema)
+    return read_changelog(spark, output).drop("version")

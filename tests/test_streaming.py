@@ -65,3 +65,12 @@ def test_empty_stream_gives_no_rows(spark, tables_dir):
     src = _stage(spark, tables_dir, "txn_log", [], 1)
     got = jobs.run_account_totals(spark, src, os.path.join(tables_dir, "ck"), os.path.join(tables_dir, "out"))
     assert got.collect() == []
+
+
+def test_streaming_per_record_changelog_equals_batch(spark, tables_dir):
+    write_log(spark, tables_dir, "txn_log", ODD_ROWS)
+    src = _stage(spark, tables_dir, "txn_log", ODD_ROWS, 4)
+    got = jobs.run_running_account_totals(spark, src, os.path.join(tables_dir, "ck"),
+                                          os.path.join(tables_dir, "out"), max_files_per_trigger=1)
+    cols = ["key", "partition", "offset", "clientName", "totalAmount", "transactionCount", "latestTransactionDateTime"]
+    assert _sorted(got, cols) == _sorted(accounts.running_account_totals(spark, tables_dir), cols)
