@@ -33,6 +33,7 @@ def test_three_transactions_two_keys(spark, tables_dir):
         "Jane": ("Jane", Decimal(30), 1, D(2024, 6, 1, 12))}
 
 
+# Made up for the test: names, keys and deliberately broken payloads are invented.
 ODD_ROWS = [
     ("k1", '{"clientName": "Zoe", "amount": 0.1, "transactionDateTime": "2024-06-02T09:00:00.123456"}', 0, 0),
     ("k1", '{"amount": 0.2, "clientName": "Zoe", "transactionDateTime": "2024-06-01T09:00:00", "memo": "x"}', 0, 1),

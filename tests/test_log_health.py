@@ -3,6 +3,7 @@ from logfold.sources import logs
 from tests.helpers import write_log
 
 
+# Made-up log rows for the test.
 ROWS = [
     ("a", "1", 0, 0), ("a", "1", 0, 1), ("b", "2", 0, 2), ("b", "2", 0, 5), ("b", "2", 0, 5),
     ("c", None, 0, 6), ("c", None, 0, 7), (None, "x", 0, 8), ("a", "1", 0, 9), ("a", "1", 0, 10),

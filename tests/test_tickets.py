@@ -20,6 +20,7 @@ def test_reference_sales(spark, tables_dir):
 
 def test_odd_sales(spark, tables_dir):
     write_registry(spark, tables_dir)
+    # Made up for the test, including deliberately corrupted payloads.
     rows = [
         (None, sale("Dune", 2, ["9Z", "1A"]), 0, 0),
         ("S-1", sale("Dune", 3, ["2A", "2B"]), 0, 1),
