@@ -4,7 +4,8 @@ Running totals, "previous record" look-ups and dense numbering need every group'
 rows in arrival order. A plain window partitioned by the group key sends a whole
 group to one task, and one key may hold a third of a log. These helpers cut each
 group into chunks of at most ``chunk_size`` offsets (``offset div chunk_size``
-inside each value of the ``order_major`` columns), so:
+inside each value of the ``order_major`` columns; the size is rounded down to a
+power of two), so:
 
 1. a small per-chunk aggregate is computed with map-side combine,
 2. a window over chunks (one row per chunk, not per record) gives each chunk the
@@ -26,10 +27,21 @@ DEFAULT_CHUNK = 1 << 17
 _CHUNK = "_chunk"
 
 
-def _with_chunk(df: DataFrame, offset: str, chunk_size: int) -> DataFrame:
+def _with_chunk(df: DataFrame, offset: str, chunk_size: int, keys: list[str] | None = None) -> DataFrame:
+    """Add the chunk number. The null checks on the ordering keys are stated here
+    (those rows could not join back anyway), so the optimizer infers no extra
+    filters for one branch only and both branches keep the same input plan."""
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive")
-    return df.withColumn(_CHUNK, F.floor(F.col(offset) / F.lit(chunk_size)).cast("long"))
+    present = F.lit(True)
+    for c in list(dict.fromkeys((keys or []) + [offset])):
+        present = present & F.col(c).isNotNull()
+    # Chunk sizes are rounded down to a power of two so the chunk number is a shift.
+    # Its null check is stated too, so both branches of the plan carry the same
+    # filters and Spark can reuse the shared exchange instead of reading twice.
+    bits = chunk_size.bit_length() - 1
+    chunked = df.where(present).withColumn(_CHUNK, F.shiftright(F.col(offset).cast("long"), bits))
+    return chunked.where(F.col(_CHUNK).isNotNull())
 
 
 def add_exact(a: Column, b: Column, dtype: T.DataType) -> Column:
@@ -65,7 +77,7 @@ def running_totals(df: DataFrame, group: list[str], order_major: list[str], offs
     """
     sums, maxes = sums or {}, maxes or {}
     ck = group + order_major + [_CHUNK]
-    d = _with_chunk(df, offset, chunk_size)
+    d = _with_chunk(df, offset, chunk_size, group + order_major)
     sum_types = {out: _sum_type(df, src) for out, src in sums.items()}
     per_chunk = d.groupBy(*ck).agg(
         F.count(F.lit(1)).alias("_c_n"),
@@ -108,7 +120,7 @@ def previous_row(df: DataFrame, group: list[str], order_major: list[str], offset
     just before in order; it is null for a group's first row.
     """
     ck = group + order_major + [_CHUNK]
-    d = _with_chunk(df, offset, chunk_size)
+    d = _with_chunk(df, offset, chunk_size, group + order_major)
     fields = list(dict.fromkeys(order_major + [offset] + cols))
     row = F.struct(*[F.col(c) for c in fields])
     last = d.groupBy(*ck).agg(F.max_by(row, F.col(offset)).alias("_last"))
@@ -127,7 +139,7 @@ def running_concat(df: DataFrame, group: list[str], order_major: list[str], offs
     meant for per-record changelogs.
     """
     ck = group + order_major + [_CHUNK]
-    d = _with_chunk(df, offset, chunk_size)
+    d = _with_chunk(df, offset, chunk_size, group + order_major)
     per_chunk = d.groupBy(*ck).agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(F.col(offset), F.col(array_col)))),
                               lambda x: x[array_col])).alias("_c_list"))

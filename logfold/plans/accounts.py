@@ -48,29 +48,30 @@ def _ntz_micros(col: str) -> Column:
 
 
 def decode_transactions(log: DataFrame) -> DataFrame:
-    """Distinct records with a non-null key and value, decoded.
+    """Records with a non-null key and value, decoded, one row per input row.
 
-    Columns: topic, partition, offset, key (text), value (text), raw_key and raw_value (the original bytes), reason, is_json_null,
-    clientName, amount, transactionDateTime.
+    Columns: topic, partition, offset, key (text), value (text), raw_key and
+    raw_value (the original bytes), reason, is_json_null, clientName, amount,
+    transactionDateTime.
 
-    De-duplication comes first: its shuffle is on the near-unique record id, so
-    it is balanced whatever the key skew, and decoding then runs in parallel on
-    the shuffled partitions whatever the file layout.
+    Decoding runs map-side, next to the scan. Callers filter and project to the
+    columns they need and then de-duplicate (:func:`distinct_records`), so the
+    de-duplicating shuffle carries only typed, needed columns, and a plan that
+    uses the result twice reuses that shuffle instead of decoding again.
     """
-    d = logs.distinct_records(logs.drop_null_records(log).select(
-        "topic", "partition", "offset", "key", "value"))
-    d = d.select("topic", "partition", "offset",
-                 utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-                 F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
+    d = logs.drop_null_records(log).select(
+        "topic", "partition", "offset",
+        utf8_text("key").alias("key"), utf8_text("value").alias("value"),
+        F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
     return J.decode_transaction(d, "value")
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
     """Distinct valid transactions: topic, partition, offset, key, clientName,
     amount, transactionDateTime."""
-    return (decode_transactions(log).where(F.col("reason").isNull())
-            .select("topic", "partition", "offset", "key",
-                    "clientName", "amount", "transactionDateTime"))
+    d = (decode_transactions(log).where(F.col("reason").isNull())
+         .select("topic", "partition", "offset", "key", "clientName", "amount", "transactionDateTime"))
+    return logs.distinct_records(d)
 
 
 def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) -> DataFrame:
@@ -82,6 +83,7 @@ def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) ->
     d = decode_transactions(log).where(F.col("reason").isNotNull())
     if not include_json_null:
         d = d.where(~F.col("is_json_null"))
+    d = logs.distinct_records(d.select("topic", "partition", "offset", "key", "value", "reason"))
     return d.select("partition", "offset", "key", "value", "reason")
 
 

@@ -40,11 +40,18 @@ def account_changelog_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "key", *TOTAL_FIELDS)
 
 
+def _latest_decoded(log: DataFrame) -> DataFrame:
+    """Each text key's latest record by arrival, decoded (only that one is parsed)."""
+    d = logs.distinct_records(log.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "value"))
+    d = d.select("partition", "offset", utf8_text("key").alias("key"), "value")
+    latest = (d.groupBy("key").agg(F.max_by(F.struct("partition", "offset", "value"), logs.arrival()).alias("_l"))
+              .select("key", "_l.partition", "_l.offset", utf8_text("_l.value").alias("value")))
+    return J.decode_account_total(latest, "value")
+
+
 def snapshot_from(log: DataFrame) -> DataFrame:
     """Latest live totals per key; a tombstone or invalid latest value hides the key."""
-    d = decode_totals(log)
-    latest = d.groupBy("key").agg(F.max_by(F.struct(*[F.col(c) for c in d.columns]),
-                                           logs.arrival()).alias("_l")).select("_l.*")
+    latest = _latest_decoded(log)
     return latest.where(F.col("value").isNotNull() & F.col("reason").isNull()).select("key", *TOTAL_FIELDS)
 
 
@@ -55,9 +62,7 @@ def account_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_snapshot_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the snapshot: keys whose latest value does not decode."""
-    d = decode_totals(_changelog(spark, tables_dir))
-    latest = d.groupBy("key").agg(F.max_by(F.struct(*[F.col(c) for c in d.columns]),
-                                           logs.arrival()).alias("_l")).select("_l.*")
+    latest = _latest_decoded(_changelog(spark, tables_dir))
     return latest.where(F.col("value").isNotNull() & F.col("reason").isNotNull()).select(
         "partition", "offset", "key", "value", "reason")
 

@@ -57,12 +57,15 @@ def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def decode_sales(log: DataFrame, reg: avro.Registry, reader_schema_id: int | None = None,
                  writer_ids: list[int] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct sale records with the decoded struct ``sale`` (see ``decode_framed``).
+    """Sale records with the decoded struct ``sale`` (see ``decode_framed``), one
+    row per input row.
 
     Columns: topic, partition, offset, value, the ``keep`` log columns (such as
-    key or timestamp) and sale. Only these columns are read and shuffled.
+    key or timestamp) and sale. Decoding runs map-side next to the scan; callers
+    filter and project to what they need and then de-duplicate, so the shuffle
+    carries decoded, needed columns and is reused when a plan reads it twice.
     """
-    d = logs.distinct_records(log.select("topic", "partition", "offset", *keep, "value"))
+    d = log.select("topic", "partition", "offset", *keep, "value")
     d = d.withColumn("sale", avro.decode_framed("value", reg, SALE_SUBJECT, reader_schema_id, writer_ids))
     return records.sealed(d, "sale")
 
@@ -71,8 +74,9 @@ def resolved_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...
     """Decodable sales of any registered version, resolved to the newest schema."""
     d = decode_sales(log, reg, keep=keep)
     fields = [f for f in d.schema["sale"].dataType.fieldNames() if f != "reason"]
-    return d.where(F.col("sale.reason").isNull()).select(
-        "partition", "offset", *keep, *[F.col(f"sale.{f}").alias(f) for f in fields])
+    d = d.where(F.col("sale.reason").isNull()).select(
+        "topic", "partition", "offset", *keep, *[F.col(f"sale.{f}").alias(f) for f in fields])
+    return logs.distinct_records(d).drop("topic")
 
 
 def counted_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -89,8 +93,9 @@ def avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale payloads written with the first sale schema, decoded with it."""
     d = decode_sales(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir),
                      reader_schema_id=SALE_V1_ID, writer_ids=[SALE_V1_ID])
-    return d.where(F.col("sale.reason").isNull()).select(
-        "partition", "offset", "sale.movieTitle", "sale.ticketCount", "sale.seats")
+    d = d.where(F.col("sale.reason").isNull()).select(
+        "topic", "partition", "offset", "sale.movieTitle", "sale.ticketCount", "sale.seats")
+    return logs.distinct_records(d).drop("topic")
 
 
 def avro_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +117,10 @@ def avro_schema_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_sale_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sale record that cannot be read as a sale, with its reason."""
     d = decode_sales(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir))
-    return d.where(F.col("sale.reason").isNotNull()).select(
-        "partition", "offset", F.col("sale.schema_id").alias("schema_id"), F.col("sale.reason").alias("reason"))
+    d = d.where(F.col("sale.reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("sale.schema_id").alias("schema_id"),
+        F.col("sale.reason").alias("reason"))
+    return logs.distinct_records(d).drop("topic")
 
 
 def sales_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +150,9 @@ def rekey_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observe_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input metrics of the ticket job per log partition, before any filter."""
     d = decode_sales(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep=("key",))
-    reason = F.col("sale.reason")
+    d = logs.distinct_records(d.select("topic", "partition", "offset", "key", "value",
+                                       F.col("sale.reason").alias("reason")))
+    reason = F.col("reason")
     return d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
@@ -219,7 +228,7 @@ def ticket_summary_avro_job(spark: SparkSession, tables_dir: str, output_path: s
     """
     reg = registry(spark, tables_dir)
     log, obs = records.tap(_log(spark, tables_dir, SALE_LOG), "ticket_input", input_metrics())
-    decoded = decode_sales(log, reg, keep=("key",)).persist()
+    decoded = logs.distinct_records(decode_sales(log, reg, keep=("key",))).persist()
     try:
         (decoded.where(F.col("sale.reason").isNotNull())
          .select("partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
