@@ -59,7 +59,8 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     de-duplicating shuffle carries only typed, needed columns, and a plan that
     uses the result twice reuses that shuffle instead of decoding again.
     """
-    d = logs.drop_null_records(log).select(
+    d = logs.spread(logs.drop_null_records(log).select("topic", "partition", "offset", "key", "value"))
+    d = d.select(
         "topic", "partition", "offset",
         utf8_text("key").alias("key"), utf8_text("value").alias("value"),
         F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))

@@ -65,7 +65,7 @@ def decode_sales(log: DataFrame, reg: avro.Registry, reader_schema_id: int | Non
     filter and project to what they need and then de-duplicate, so the shuffle
     carries decoded, needed columns and is reused when a plan reads it twice.
     """
-    d = log.select("topic", "partition", "offset", *keep, "value")
+    d = logs.spread(log.select("topic", "partition", "offset", *keep, "value"))
     d = d.withColumn("sale", avro.decode_framed("value", reg, SALE_SUBJECT, reader_schema_id, writer_ids))
     return records.sealed(d, "sale")
 

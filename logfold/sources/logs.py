@@ -77,6 +77,22 @@ def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFra
     return df.distinct()
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over the cluster's cores before CPU-heavy decoding.
+
+    A large log yields many input splits and is left alone. A scan with fewer
+    splits than the default parallelism (a small table written as one row group,
+    which Parquet cannot split) is redistributed round-robin first, so decoding
+    does not run in a single task. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def arrival(df: DataFrame | None = None) -> Column:
     """The arrival order of a record: ``(partition, offset)``."""
     return F.struct(F.col("partition"), F.col("offset"))
