@@ -1,6 +1,7 @@
 """Jobs on the provided tables equal plain-Python versions of the same rules."""
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -158,3 +159,101 @@ def test_ticket_jobs(spark, folder):
     got = {(r.movieTitle, r.seat): [r.times_sold, (r.first_partition, r.first_offset)]
            for r in tickets.double_sold_seats(spark, folder).collect()}
     assert got == {k: v for k, v in doubles.items() if v[0] > 1}
+
+
+def test_client_links(spark, folder, txns):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in txns:
+        if r["clientName"] is not None:
+            a, b = find(("k", r["key"])), find(("n", r["clientName"]))
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    keys = {r["key"] for r in txns if r["clientName"] is not None}
+    groups = {}
+    for k in keys:
+        groups.setdefault(find(("k", k)), []).append(k)
+    expect = {}
+    for members in groups.values():
+        for k in members:
+            expect[k] = (min(members), len(members))
+    got = {r.key: (r.group_id, r.group_size) for r in accounts.client_account_links(spark, folder).collect()}
+    assert got == expect
+
+
+def test_title_variants_and_approximations(spark, folder):
+    import unicodedata
+    sales, _ = _sales(folder)
+    counted = [s for s in sales if s["ticketCount"] > 0 and s["ticketCount"] == len(s["seats"])]
+    totals, n_sales, seats = {}, {}, {}
+    for s in counted:
+        totals[s["movieTitle"]] = totals.get(s["movieTitle"], 0) + s["ticketCount"]
+        n_sales[s["movieTitle"]] = n_sales.get(s["movieTitle"], 0) + 1
+        seats.setdefault(s["movieTitle"], set()).update(s["seats"])
+    norm = {t: " ".join(unicodedata.normalize("NFC", t).split()).lower() for t in totals}
+    shared = {}
+    for t, n in norm.items():
+        shared.setdefault(n, []).append(t)
+    expect = {t: (norm[t], totals[t]) for ts in shared.values() if len(ts) > 1 for t in ts}
+    got = {r.movieTitle: (r.normal_title, r.ticketsSoldTotal) for r in tickets.title_variants(spark, folder).collect()}
+    assert got == expect
+    total = len(counted)
+    hh = {r.movieTitle: r.approx_sales for r in tickets.title_heavy_hitters_approx(spark, folder).collect()}
+    for t, c in n_sales.items():
+        if c > 0.01 * total:
+            assert t in hh
+        if c <= 0.009 * total:
+            assert t not in hh
+    for t, c in hh.items():
+        assert abs(c - n_sales[t]) <= 0.001 * total
+    for r in tickets.distinct_seats_per_title_approx(spark, folder).collect():
+        exact = len(seats[r.movieTitle])
+        assert abs(r.approx_distinct_seats - exact) <= 0.05 * exact
+
+
+def test_account_approximations(spark, folder, txns):
+    per_day = {}
+    for r in brute.distinct(brute.read(folder, "txn_log")):
+        if r["key"] is not None:
+            per_day.setdefault(r["timestamp"].astimezone(dt.timezone.utc).date(), set()).add(r["key"])
+    got = {r.day: r.approx_accounts for r in accounts.distinct_accounts_approx(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for day, keys in per_day.items():
+        assert abs(got[day] - len(keys)) <= 0.05 * len(keys)
+    amounts = {}
+    for r in txns:
+        amounts.setdefault(r["time"].date(), []).append(r["amount"])
+    for r in accounts.amount_quantiles_approx(spark, folder).collect():
+        vals = sorted(amounts[r.day])
+        n = len(vals)
+        assert r.records == n
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_schema_usage_and_publish(spark, folder):
+    reg = {r["schema_id"] for r in brute.read(folder, "schema_registry")}
+    expect = {}
+    for table in ("sale_log", "summary_changelog"):
+        for r in brute.distinct(brute.read(folder, table)):
+            v = r["value"]
+            if v is not None and len(v) >= 5 and v[0] == 0:
+                k = (r["topic"], r["timestamp"].astimezone(dt.timezone.utc).date(), int.from_bytes(v[1:5], "big"))
+                expect[k] = expect.get(k, 0) + 1
+    got = {(r.topic, r.day, r.schema_id): (r.records, r.registered)
+           for r in tickets.schema_version_usage(spark, folder).collect()}
+    assert got == {k: (n, k[2] in reg) for k, n in expect.items()}
+    rows = log_health.log_publish(spark, folder).collect()
+    part_of, offsets = {}, {}
+    for r in rows:
+        assert part_of.setdefault(bytes(r.key), r.partition) == r.partition
+        offsets.setdefault(r.partition, []).append(r.offset)
+    for offs in offsets.values():
+        assert sorted(offs) == list(range(len(offs)))
