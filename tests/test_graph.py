@@ -25,3 +25,13 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "key string, name string")
     got = {r.key: r.label for r in component_labels(df, "key", "name").collect()}
     assert got == expect
+
+
+def test_long_chain_settles(spark):
+    # a path k00 - n0 - k01 - n1 - k02 - ... whose smallest key is at one end
+    edges = []
+    for i in range(40):
+        edges += [(f"k{i:02d}", f"n{i}"), (f"k{i + 1:02d}", f"n{i}")]
+    df = spark.createDataFrame(edges, "key string, name string")
+    got = {r.key: r.label for r in component_labels(df, "key", "name", max_rounds=12).collect()}
+    assert got == {f"k{i:02d}": "k00" for i in range(41)}
