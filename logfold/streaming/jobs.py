@@ -85,9 +85,11 @@ def windowed_account_totals_stream(stream: DataFrame, window: str = "1 hour", de
     """Hourly account totals by transaction time, each window emitted once.
 
     The watermark trails the largest transaction time seen by ``delay``; a
-    window is emitted (append mode) when the watermark passes its end, and a
-    record whose window is already closed is dropped as too late. Because the
-    watermark bounds it, de-duplication state is evicted with the windows.
+    window is emitted (append mode) when the watermark passes its end. A record
+    older than the watermark is dropped as too late; Spark judges lateness
+    against the watermark of the previous micro-batch, so a record counts if it
+    arrives before that batch has closed its window. Because the watermark
+    bounds it, de-duplication state is evicted with the windows.
     """
     d = _valid_transactions(stream, dedupe=False)
     event = F.timestamp_micros(F.expr(

@@ -74,3 +74,22 @@ def test_streaming_per_record_changelog_equals_batch(spark, tables_dir):
                                           os.path.join(tables_dir, "out"), max_files_per_trigger=1)
     cols = ["key", "partition", "offset", "clientName", "totalAmount", "transactionCount", "latestTransactionDateTime"]
     assert _sorted(got, cols) == _sorted(accounts.running_account_totals(spark, tables_dir), cols)
+
+
+def test_windowed_totals_emit_each_window_once_and_drop_late_records(spark, tables_dir):
+    def t(name, amount, when):
+        return '{"clientName": "%s", "amount": %s, "transactionDateTime": "2024-06-01T%s"}' % (name, amount, when)
+    # Made-up rows, two per micro-batch. Spark judges lateness against the
+    # watermark of the previous batch, so the late row comes two batches after
+    # the watermark passes its window.
+    rows = [
+        ("a", t("n", 1, "10:05:00"), 0, 0), ("a", t("n", 2, "10:40:00"), 0, 1),
+        ("b", t("m", 5, "11:10:00"), 0, 2), ("a", t("n", 3, "15:00:00"), 0, 3),   # watermark 13:00
+        ("a", t("n", 4, "14:30:00"), 0, 4), ("a", t("n", 4, "14:30:00"), 0, 4),   # one record exported twice
+        ("a", t("n", 100, "10:30:00"), 0, 5), ("b", t("m", 7, "18:00:00"), 0, 6),  # too late; watermark 16:00
+    ]
+    src = _stage(spark, tables_dir, "txn_log", rows, 4)
+    got = jobs.run_windowed_account_totals(spark, src, os.path.join(tables_dir, "ck"),
+                                           os.path.join(tables_dir, "out"), max_files_per_trigger=1)
+    windows = sorted((r.key, r.window_start.hour, r.transactionCount, int(r.totalAmount)) for r in got.collect())
+    assert windows == [("a", 10, 2, 3), ("a", 14, 1, 4), ("a", 15, 1, 3), ("b", 11, 1, 5)]
