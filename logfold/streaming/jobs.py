@@ -61,6 +61,41 @@ def _counted_sales(stream: DataFrame, reg: avro.Registry, dedupe: bool) -> DataF
             .where(F.col("ticketCount") > 0).where(F.col("ticketCount") == F.size("seats")))
 
 
+def invalid_transactions_stream(stream: DataFrame) -> DataFrame:
+    """Quarantined transaction records with their reason (append mode).
+
+    The JSON text ``null`` is skipped by the totals, not quarantined.
+    """
+    d = logs.drop_null_records(stream).select(
+        "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    d = J.decode_transaction(d, "value")
+    return d.where(F.col("reason").isNotNull() & ~F.col("is_json_null")).select(
+        "partition", "offset", "key", "value", "reason")
+
+
+def invalid_sales_stream(stream: DataFrame, reg: avro.Registry) -> DataFrame:
+    """Sale records that do not decode, with schema id and reason (append mode)."""
+    d = stream.select("partition", "offset", "key", "value")
+    d = records.sealed(d.withColumn("sale", avro.decode_framed("value", reg, tickets.SALE_SUBJECT)), "sale")
+    return d.where(F.col("sale.reason").isNotNull()).select(
+        "partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
+        F.col("sale.reason").alias("reason"))
+
+
+def start_quarantine_query(invalid: DataFrame, checkpoint: str, path: str, available_now: bool = True) -> StreamingQuery:
+    """Append quarantined rows to Parquet files under ``path`` (the file sink is exactly-once)."""
+    writer = (invalid.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+              .option("path", path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def tapped(stream: DataFrame, name: str = "input") -> DataFrame:
+    """Report input metrics of every micro-batch, before any filter, under ``name``
+    in the query progress (``observedMetrics``); rows pass on unchanged."""
+    return stream.observe(name, *tickets.input_metrics())
+
+
 def account_totals_stream(stream: DataFrame, dedupe: bool = True) -> DataFrame:
     """Continuously updated account totals (update mode)."""
     return accounts.totals_by_key(_valid_transactions(stream, dedupe))
@@ -144,9 +179,15 @@ def latest_state(spark: SparkSession, output: str, key_cols: list[str], schema=N
 
 def run_account_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
                        max_files_per_trigger: int | None = None,
-                       on_written: Callable[[int], None] | None = None) -> DataFrame:
+                       on_written: Callable[[int], None] | None = None,
+                       quarantine: str | None = None) -> DataFrame:
     """Stream the transaction log folder ``source`` to a changelog of account totals
-    and return the collapsed state."""
+    and return the collapsed state. With ``quarantine``, invalid records are
+    appended there by a second query with its own checkpoint."""
+    if quarantine:
+        q = start_quarantine_query(invalid_transactions_stream(logs.read_log_stream(spark, source)),
+                                   checkpoint.rstrip("/") + "-quarantine", quarantine)
+        run_to_end(q)
     result = account_totals_stream(logs.read_log_stream(spark, source, max_files_per_trigger))
     run_to_end(start_changelog_query(result, checkpoint, output, on_written=on_written))
     return latest_state(spark, output, ACCOUNT_KEY, result.schema)
@@ -161,11 +202,19 @@ def run_daily_account_totals(spark: SparkSession, source: str, checkpoint: str,
 
 def run_ticket_summary(spark: SparkSession, source: str, registry_table: DataFrame, checkpoint: str, output: str,
                        max_files_per_trigger: int | None = None,
-                       on_written: Callable[[int], None] | None = None) -> DataFrame:
+                       on_written: Callable[[int], None] | None = None,
+                       quarantine: str | None = None) -> DataFrame:
     """Stream the sale log folder ``source`` to a changelog of title summaries and
-    return the collapsed state."""
+    return the collapsed state. Input metrics of every micro-batch are reported
+    under ``ticket_input`` in the query progress; with ``quarantine``, null and
+    undecodable values are appended there by a second query."""
     reg = avro.load_registry(registry_table)
-    result = ticket_summary_stream(logs.read_log_stream(spark, source, max_files_per_trigger), reg)
+    if quarantine:
+        q = start_quarantine_query(invalid_sales_stream(logs.read_log_stream(spark, source), reg),
+                                   checkpoint.rstrip("/") + "-quarantine", quarantine)
+        run_to_end(q)
+    stream = tapped(logs.read_log_stream(spark, source, max_files_per_trigger), "ticket_input")
+    result = ticket_summary_stream(stream, reg)
     run_to_end(start_changelog_query(result, checkpoint, output, on_written=on_written))
     return latest_state(spark, output, TITLE_KEY, result.schema)
 

@@ -93,3 +93,17 @@ def test_windowed_totals_emit_each_window_once_and_drop_late_records(spark, tabl
                                            os.path.join(tables_dir, "out"), max_files_per_trigger=1)
     windows = sorted((r.key, r.window_start.hour, r.transactionCount, int(r.totalAmount)) for r in got.collect())
     assert windows == [("a", 10, 2, 3), ("a", 14, 1, 4), ("a", 15, 1, 3), ("b", 11, 1, 5)]
+
+
+def test_stream_quarantine_and_input_metrics(spark, tables_dir):
+    write_registry(spark, tables_dir)
+    rows = [(None, sale("T", 1, ["A1"]), 0, 0), (None, None, 0, 1), (None, b"junk", 0, 2),
+            (None, sale("T", 2, ["A2", "A3"]), 0, 3)]
+    src = _stage(spark, tables_dir, "sale_log", rows, 2)
+    quarantine = os.path.join(tables_dir, "quarantine")
+    got = jobs.run_ticket_summary(spark, src, read_table(spark, tables_dir, "schema_registry"),
+                                  os.path.join(tables_dir, "ck"), os.path.join(tables_dir, "out"),
+                                  max_files_per_trigger=1, quarantine=quarantine)
+    assert [(r.movieTitle, r.ticketsSoldTotal) for r in got.collect()] == [("T", 3)]
+    bad = {(r.offset, r.reason) for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {(1, "null_value"), (2, "bad_magic")}
