@@ -75,6 +75,15 @@ def valid_transactions(log: DataFrame) -> DataFrame:
     return logs.distinct_records(d)
 
 
+def valid_transactions_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the distinct valid transactions as a typed table.
+
+    Reports that run repeatedly can read this table (the ``*_from`` functions take
+    it) instead of decoding the log again.
+    """
+    valid_transactions(_txn_log(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+
+
 def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) -> DataFrame:
     """Quarantine: distinct non-null records whose payload is not a valid transaction.
 

@@ -85,6 +85,13 @@ def counted_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...]
     return resolved_sales_from(log, reg, keep).where(records.consistent_sale())
 
 
+def counted_sales_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the decodable, consistent sales (with log time) as a typed table for
+    repeated reports (the ``*_from`` functions take it)."""
+    counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep=("timestamp",)) \
+        .write.mode("overwrite").parquet(output_path)
+
+
 def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep)
 

@@ -93,7 +93,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def arrival(df: DataFrame | None = None) -> Column:
+def arrival() -> Column:
     """The arrival order of a record: ``(partition, offset)``."""
     return F.struct(F.col("partition"), F.col("offset"))
 
