@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -161,10 +162,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _written(spark: SparkSession, output: str, schema) -> DataFrame | None:
+    """The changelog written under ``output``, or None when no batch wrote one."""
+    try:
+        return read_changelog(spark, output)
+    except AnalysisException as e:
+        if schema is not None and "PATH_NOT_FOUND" in (e.getCondition() or ""):
+            return None
+        raise
 
 
 def latest_state(spark: SparkSession, output: str, key_cols: list[str], schema=None) -> DataFrame:
@@ -172,9 +177,10 @@ def latest_state(spark: SparkSession, output: str, key_cols: list[str], schema=N
 
     When no batch has written anything yet, an empty table of ``schema``.
     """
-    if schema is not None and not _exists(spark, output):
+    written = _written(spark, output, schema)
+    if written is None:
         return spark.createDataFrame([], schema)
-    return collapse(read_changelog(spark, output), key_cols)
+    return collapse(written, key_cols)
 
 
 def run_account_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -232,9 +238,8 @@ def run_windowed_account_totals(spark: SparkSession, source: str, checkpoint: st
     """Emit closed hourly windows; the result is every window emitted so far."""
     result = windowed_account_totals_stream(logs.read_log_stream(spark, source, max_files_per_trigger))
     run_to_end(start_changelog_query(result, checkpoint, output, output_mode="append"))
-    if not _exists(spark, output):
-        return spark.createDataFrame([], result.schema)
-    return read_changelog(spark, output).drop("version")
+    written = _written(spark, output, result.schema)
+    return spark.createDataFrame([], result.schema) if written is None else written.drop("version")
 
 
 RUNNING_OUTPUT = ("key string, partition int, offset bigint, clientName string, totalAmount decimal(38,18), "
@@ -286,6 +291,5 @@ def run_running_account_totals(spark: SparkSession, source: str, checkpoint: str
     """Stream the per-record changelog to ``output``; return every row written."""
     result = running_account_totals_stream(logs.read_log_stream(spark, source, max_files_per_trigger))
     run_to_end(start_changelog_query(result, checkpoint, output, output_mode="append"))
-    if not _exists(spark, output):
-        return spark.createDataFrame([], result.schema)
-    return read_changelog(spark, output).drop("version")
+    written = _written(spark, output, result.schema)
+    return spark.createDataFrame([], result.schema) if written is None else written.drop("version")
