@@ -127,6 +127,10 @@ def compact_changelog_job(spark: SparkSession, tables_dir: str, output_path: str
 # Reference SQL (DuckDB dialect) for the reports above, over the log tables
 # registered as views under their table names. Tests compare the jobs with them.
 
+LOG_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp FROM txn_log
+"""
+
 NULL_FREE_RECORDS_SQL = """
 SELECT DISTINCT key, value, topic, partition, "offset", timestamp
 FROM txn_log WHERE key IS NOT NULL AND value IS NOT NULL

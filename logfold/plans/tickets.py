@@ -449,3 +449,19 @@ def schema_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (d.groupBy("topic", utc_day("timestamp").alias("day"), "schema_id")
             .agg(F.count(F.lit(1)).alias("records"))
             .withColumn("registered", F.col("schema_id").isin(sorted(reg.entries))))
+
+
+# Reference SQL (DuckDB dialect) for schema_version_usage, over the tables
+# registered as views under their names; tests compare the job with it.
+SCHEMA_USAGE_SQL = """
+WITH r AS (
+  SELECT topic, partition, "offset", timestamp, value FROM sale_log
+  UNION
+  SELECT topic, partition, "offset", timestamp, value FROM summary_changelog),
+f AS (SELECT topic, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+             CAST(('0x' || substring(hex(value), 3, 8)) AS BIGINT) AS schema_id
+      FROM r WHERE octet_length(value) >= 5 AND substring(hex(value), 1, 2) = '00')
+SELECT topic, day, schema_id, count(*) AS records,
+       schema_id IN (SELECT schema_id FROM schema_registry) AS registered
+FROM f GROUP BY topic, day, schema_id
+"""
