@@ -81,7 +81,7 @@ def valid_transactions_job(spark: SparkSession, tables_dir: str, output_path: st
     Reports that run repeatedly can read this table (the ``*_from`` functions take
     it) instead of decoding the log again.
     """
-    valid_transactions(_txn_log(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+    valid_transactions(_txn_log(spark, tables_dir)).write.mode("errorifexists").parquet(output_path)
 
 
 def invalid_transactions_from(log: DataFrame, include_json_null: bool = True) -> DataFrame:
@@ -120,8 +120,8 @@ def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_totals_job(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str) -> None:
     """Batch job: write the totals table and the quarantined records."""
     log = _txn_log(spark, tables_dir)
-    totals_by_key(valid_transactions(log)).write.mode("overwrite").parquet(output_path)
-    invalid_transactions_from(log, include_json_null=False).write.mode("overwrite").parquet(quarantine_path)
+    totals_by_key(valid_transactions(log)).write.mode("errorifexists").parquet(output_path)
+    invalid_transactions_from(log, include_json_null=False).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def keyed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +162,8 @@ def account_totals_json_job(spark: SparkSession, tables_dir: str, output_path: s
     the quarantine, where the JSON text ``null`` counts as invalid."""
     out = account_totals_json(spark, tables_dir)
     out.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")) \
-        .write.mode("overwrite").parquet(output_path)
-    invalid_transactions_from(_txn_log(spark, tables_dir)).write.mode("overwrite").parquet(quarantine_path)
+        .write.mode("errorifexists").parquet(output_path)
+    invalid_transactions_from(_txn_log(spark, tables_dir)).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def invalid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_changelog_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the compacted changelog as a log table."""
-    compact_changelog(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+    compact_changelog(spark, tables_dir).write.mode("errorifexists").parquet(output_path)
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over the log tables

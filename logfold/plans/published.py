@@ -118,4 +118,4 @@ def account_totals_incremental(spark: SparkSession, tables_dir: str) -> DataFram
 
 def upsert_totals_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the merged totals table (keys without new records unchanged)."""
-    account_totals_incremental(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+    account_totals_incremental(spark, tables_dir).write.mode("errorifexists").parquet(output_path)

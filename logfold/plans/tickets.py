@@ -89,7 +89,7 @@ def counted_sales_job(spark: SparkSession, tables_dir: str, output_path: str) ->
     """Write the decodable, consistent sales (with log time) as a typed table for
     repeated reports (the ``*_from`` functions take it)."""
     counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep=("timestamp",)) \
-        .write.mode("overwrite").parquet(output_path)
+        .write.mode("errorifexists").parquet(output_path)
 
 
 def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -140,7 +140,7 @@ def sales_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_as_json_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the sales as JSON lines (one object per line) to ``output_path``."""
-    sales_as_json(spark, tables_dir).select("json").write.mode("overwrite").text(output_path)
+    sales_as_json(spark, tables_dir).select("json").write.mode("errorifexists").text(output_path)
 
 
 def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,11 +240,11 @@ def ticket_summary_avro_job(spark: SparkSession, tables_dir: str, output_path: s
         (decoded.where(F.col("sale.reason").isNotNull())
          .select("partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
                  F.col("sale.reason").alias("reason"))
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
         counted = (decoded.where(F.col("sale.reason").isNull())
                    .select("partition", "offset", "sale.movieTitle", "sale.ticketCount", "sale.seats")
                    .where(records.consistent_sale()))
-        ticket_summary_avro_from(counted, reg).write.mode("overwrite").parquet(output_path)
+        ticket_summary_avro_from(counted, reg).write.mode("errorifexists").parquet(output_path)
     finally:
         decoded.unpersist()
     return obs.get

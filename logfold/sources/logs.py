@@ -144,6 +144,6 @@ def assign_log_positions(df: DataFrame, partitions: int, chunk_size: int = 1 <<
     return out.select("key", "value", "partition", "offset", "source_partition", "source_offset")
 
 
-def write_log(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_log(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as a log table split into one folder per output partition."""
     df.write.mode(mode).partitionBy("partition").parquet(path)
