@@ -384,29 +384,28 @@ def anomaly_scores_from(valid: DataFrame, chunk_size: int = ordered.DEFAULT_CHUN
 
     Components, each 0 when the transaction looks ordinary:
 
-    * ``amount_z``: robust distance of the amount from the account's median,
-      in units of 1.4826 x the median absolute deviation (approximate, per key);
+    * ``amount_z``: robust distance of the amount from the account's median, in
+      units of the interquartile range / 1.349 (the standard deviation for
+      normally distributed amounts); quartiles are approximate, per key;
     * ``name_mismatch``: 1 if the client name is not the account's most frequent
       name (null counts as a name);
     * ``lateness_hours``: how far the transaction time lies behind the latest time
       already seen for the account, in hours.
 
     ``score`` = min(|amount_z|, 10) + 2 x name_mismatch + min(lateness_hours / 24, 3);
-    ``flagged`` when the score is at least 3. Per-key statistics come from grouped
-    aggregates with map-side combine and are joined back on the key (adaptive
-    execution splits a skewed key's join partition).
+    ``flagged`` when the score is at least 3. The per-key statistics come from one
+    grouped pass with map-side combine (bounded quantile sketches) and are joined
+    back on the key; adaptive execution splits a skewed key's join partition.
     """
     amount = F.col("amount").cast("double")
-    med = (valid.groupBy("key")
-           .agg(F.percentile_approx(amount, 0.5, 1000).alias("_med"),
-                F.mode(F.coalesce(F.col("clientName"), F.lit("\u0000"))).alias("_mode"),
-                F.count(F.lit(1)).alias("_n")))
-    dev = (valid.join(med.select("key", "_med"), "key")
-           .groupBy("key").agg(F.percentile_approx(F.abs(amount - F.col("_med")), 0.5, 1000).alias("_mad")))
+    stats = (valid.groupBy("key")
+             .agg(F.percentile_approx(amount, [0.25, 0.5, 0.75], 1000).alias("_q"),
+                  F.mode(F.coalesce(F.col("clientName"), F.lit("\u0000"))).alias("_mode"))
+             .select("key", F.col("_q")[1].alias("_med"), (F.col("_q")[2] - F.col("_q")[0]).alias("_iqr"), "_mode"))
     late = ordered.running_totals(valid, group=["key"], order_major=["partition"], offset="offset",
                                   maxes={"_seen": "transactionDateTime"}, inclusive=False, chunk_size=chunk_size)
-    j = late.join(med, "key").join(dev, "key")
-    scale = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(0.01))
+    j = late.join(stats, "key")
+    scale = F.greatest(F.col("_iqr") / F.lit(1.349), F.lit(0.01))
     z = (amount - F.col("_med")) / scale
     mismatch = (F.coalesce(F.col("clientName"), F.lit("\u0000")) != F.col("_mode")).cast("int")
     lag_us = _ntz_micros("_seen") - _ntz_micros("transactionDateTime")

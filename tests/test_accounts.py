@@ -157,3 +157,21 @@ def test_sessions_match_brute_force(spark, tables_dir):
     got = {(r.key, r.session_start, r.session_end, r.transactionCount)
            for r in accounts.account_sessions(spark, tables_dir).collect()}
     assert got == expect
+
+
+def test_anomaly_scores_flag_outliers(spark, tables_dir):
+    # Made-up account history: steady amounts, then an outlier, an unusual name
+    # and a transaction dated a week before the latest one.
+    rows = [("acc", '{"clientName": "Ann", "amount": %d, "transactionDateTime": "2024-06-%02dT09:00:00"}'
+             % (100 + i % 5, 1 + i % 20), 0, i) for i in range(40)]
+    rows.append(("acc", '{"clientName": "Ann", "amount": 5000, "transactionDateTime": "2024-06-21T09:00:00"}', 0, 40))
+    rows.append(("acc", '{"clientName": "Bob", "amount": 101, "transactionDateTime": "2024-06-21T10:00:00"}', 0, 41))
+    rows.append(("acc", '{"clientName": "Ann", "amount": 102, "transactionDateTime": "2024-06-14T10:00:00"}', 0, 42))
+    write_log(spark, tables_dir, "txn_log", rows)
+    got = {r.offset: r for r in accounts.transaction_anomaly_scores(spark, tables_dir).collect()}
+    assert len(got) == 43
+    assert got[40].flagged and got[40].amount_z > 10
+    # a different name alone scores 2: spelling variants of a name are common
+    assert got[41].name_mismatch == 1 and 2 <= got[41].score < 3 and not got[41].flagged
+    assert abs(got[42].lateness_hours - 7 * 24) < 1e-9 and got[42].flagged
+    assert sum(r.flagged for r in got.values()) == 2
