@@ -163,7 +163,7 @@ def test_anomaly_scores_flag_outliers(spark, tables_dir):
     # Made-up account history: steady amounts, then an outlier, an unusual name
     # and a transaction dated a week before the latest one.
     rows = [("acc", '{"clientName": "Ann", "amount": %d, "transactionDateTime": "2024-06-%02dT09:00:00"}'
-             % (100 + i % 5, 1 + i % 20), 0, i) for i in range(40)]
+             % (100 + i % 5, 1 + i // 2), 0, i) for i in range(40)]
     rows.append(("acc", '{"clientName": "Ann", "amount": 5000, "transactionDateTime": "2024-06-21T09:00:00"}', 0, 40))
     rows.append(("acc", '{"clientName": "Bob", "amount": 101, "transactionDateTime": "2024-06-21T10:00:00"}', 0, 41))
     rows.append(("acc", '{"clientName": "Ann", "amount": 102, "transactionDateTime": "2024-06-14T10:00:00"}', 0, 42))
