@@ -181,17 +181,33 @@ def input_metrics() -> list[Column]:
 # Summaries
 
 
-def summarize(counted: DataFrame) -> DataFrame:
+def summarize(counted: DataFrame, chunk_size: int | None = ordered.DEFAULT_CHUNK) -> DataFrame:
     """Fold counted sales per title: ticket total and seats in arrival order.
 
-    ``collect_list`` is partially aggregated on the map side; the ordered list is
-    rebuilt from (partition, offset) after the shuffle, so the result does not
-    depend on how rows were partitioned.
+    With a ``chunk_size``, sales are first folded per (title, partition, chunk of
+    offsets), each chunk's seats ordered in its own task, and the title's row
+    then orders only its chunk lists (a handful) before concatenating them; a hot
+    title's sort is spread over many tasks, and only the final concatenation,
+    which is the result row itself, lands in one. ``chunk_size=None`` folds in
+    one aggregation (what a streaming query can keep as state). Both orders are
+    rebuilt from (partition, offset), so the result does not depend on how rows
+    were partitioned.
     """
-    seats = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("partition", "offset", "seats"))),
-                                  lambda x: x["seats"]))
-    return counted.groupBy("movieTitle").agg(
-        F.sum("ticketCount").cast("long").alias("ticketsSoldTotal"), seats.alias("seatsSold"))
+    def ordered_seats(items: Column, field: str) -> Column:
+        return F.flatten(F.transform(F.array_sort(items), lambda x: x[field]))
+
+    if chunk_size is None:
+        return counted.groupBy("movieTitle").agg(
+            F.sum("ticketCount").cast("long").alias("ticketsSoldTotal"),
+            ordered_seats(F.collect_list(F.struct("partition", "offset", "seats")), "seats").alias("seatsSold"))
+    bits = chunk_size.bit_length() - 1
+    chunks = (counted.withColumn("_c", F.shiftright(F.col("offset").cast("long"), bits))
+              .groupBy("movieTitle", "partition", "_c")
+              .agg(F.sum("ticketCount").alias("_t"),
+                   ordered_seats(F.collect_list(F.struct("offset", "seats")), "seats").alias("_s")))
+    return chunks.groupBy("movieTitle").agg(
+        F.sum("_t").cast("long").alias("ticketsSoldTotal"),
+        ordered_seats(F.collect_list(F.struct("partition", "_c", "_s")), "_s").alias("seatsSold"))
 
 
 def ticket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

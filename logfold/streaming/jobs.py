@@ -109,7 +109,7 @@ def daily_totals_stream(stream: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def ticket_summary_stream(stream: DataFrame, reg: avro.Registry, dedupe: bool = True) -> DataFrame:
     """Continuously updated ticket summaries (update mode)."""
-    return tickets.summarize(_counted_sales(stream, reg, dedupe))
+    return tickets.summarize(_counted_sales(stream, reg, dedupe), chunk_size=None)
 
 
 def hourly_sales_stream(stream: DataFrame, reg: avro.Registry, dedupe: bool = True) -> DataFrame:
