@@ -344,7 +344,7 @@ def distinct_accounts_approx(spark: SparkSession, tables_dir: str, rsd: float =
                                 .select("topic", "partition", "offset", "key", "timestamp"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
     return (log.groupBy(day.alias("day"))
-            .agg(F.approx_count_distinct(F.hex("key"), rsd).cast("double").alias("approx_accounts")))
+            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_accounts")))
 
 
 def amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
