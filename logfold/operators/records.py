@@ -53,3 +53,14 @@ def sealed(df: DataFrame, col: str) -> DataFrame:
     """
     others = [c for c in df.columns if c != col]
     return df.select(*others, F.inline(F.array(F.struct(F.col(col).alias(col)))))
+
+
+def fail_on_invalid(df: DataFrame, reason: str = "reason", where: list[str] | None = None) -> DataFrame:
+    """Raise at run time on the first row with a non-null ``reason``.
+
+    This is the strict alternative to quarantining: the job stops, naming the
+    reason and the row's ``where`` columns (for example partition and offset).
+    """
+    label = F.concat_ws(" ", F.lit("invalid record:"), F.col(reason),
+                        *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in (where or [])])
+    return df.withColumn(reason, F.when(F.col(reason).isNotNull(), F.raise_error(label)).otherwise(F.col(reason)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions import json_payloads as J
 from logfold.functions.text import utf8_text
-from logfold.operators import ordered
+from logfold.operators import ordered, records
 from logfold.sources import logs
 from logfold.sources.tables import table_path
 
@@ -117,9 +117,23 @@ def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals_by_key(valid_transactions(_txn_log(spark, tables_dir)))
 
 
-def account_totals_job(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str) -> None:
-    """Batch job: write the totals table and the quarantined records."""
+def account_totals_job(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str | None = None,
+                       on_invalid: str = "quarantine") -> None:
+    """Batch job: write the totals table and the quarantined records.
+
+    ``on_invalid="fail"`` instead stops the job at the first invalid payload (the
+    JSON text ``null`` is still skipped), and nothing is written.
+    """
     log = _txn_log(spark, tables_dir)
+    if on_invalid == "fail":
+        checked = records.fail_on_invalid(
+            decode_transactions(log).where(~F.col("is_json_null")), "reason", ["partition", "offset"])
+        valid = logs.distinct_records(checked.where(F.col("reason").isNull()).select(
+            "topic", "partition", "offset", "key", "clientName", "amount", "transactionDateTime"))
+        totals_by_key(valid).write.mode("errorifexists").parquet(output_path)
+        return
+    if on_invalid != "quarantine" or quarantine_path is None:
+        raise ValueError("on_invalid must be 'fail', or 'quarantine' with a quarantine_path")
     totals_by_key(valid_transactions(log)).write.mode("errorifexists").parquet(output_path)
     invalid_transactions_from(log, include_json_null=False).write.mode("errorifexists").parquet(quarantine_path)
 

@@ -242,23 +242,31 @@ def ticket_summary_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_summary_avro_job(spark: SparkSession, tables_dir: str, output_path: str,
-                            quarantine_path: str) -> dict:
+                            quarantine_path: str | None = None, on_invalid: str = "quarantine") -> dict:
     """Run the ticket job end to end and return the input metrics.
 
     Every input record is counted by a tap before any filter; null and
-    undecodable values go to ``quarantine_path``; summaries are written as a
-    title-keyed log table at ``output_path``.
+    undecodable values go to ``quarantine_path`` (or, with ``on_invalid="fail"``,
+    stop the job at the first one); summaries are written as a title-keyed log
+    table at ``output_path``.
     """
+    if on_invalid not in ("quarantine", "fail") or (on_invalid == "quarantine" and quarantine_path is None):
+        raise ValueError("on_invalid must be 'fail', or 'quarantine' with a quarantine_path")
     reg = registry(spark, tables_dir)
     log, obs = records.tap(_log(spark, tables_dir, SALE_LOG), "ticket_input", input_metrics())
-    decoded = logs.distinct_records(decode_sales(log, reg, keep=("key",))).persist()
+    decoded = logs.distinct_records(decode_sales(log, reg, keep=("key",)).select(
+        "topic", "partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
+        F.col("sale.reason").alias("reason"), "sale.movieTitle", "sale.ticketCount", "sale.seats"))
+    if on_invalid == "fail":
+        decoded = records.fail_on_invalid(decoded, "reason", ["partition", "offset"])
+    decoded = decoded.persist()
     try:
-        (decoded.where(F.col("sale.reason").isNotNull())
-         .select("partition", "offset", "key", "value", F.col("sale.schema_id").alias("schema_id"),
-                 F.col("sale.reason").alias("reason"))
-         .write.mode("errorifexists").parquet(quarantine_path))
-        counted = (decoded.where(F.col("sale.reason").isNull())
-                   .select("partition", "offset", "sale.movieTitle", "sale.ticketCount", "sale.seats")
+        if on_invalid == "quarantine":
+            (decoded.where(F.col("reason").isNotNull())
+             .select("partition", "offset", "key", "value", "schema_id", "reason")
+             .write.mode("errorifexists").parquet(quarantine_path))
+        counted = (decoded.where(F.col("reason").isNull())
+                   .select("partition", "offset", "movieTitle", "ticketCount", "seats")
                    .where(records.consistent_sale()))
         ticket_summary_avro_from(counted, reg).write.mode("errorifexists").parquet(output_path)
     finally:

@@ -175,3 +175,17 @@ def test_anomaly_scores_flag_outliers(spark, tables_dir):
     assert got[41].name_mismatch == 1 and 2 <= got[41].score < 3 and not got[41].flagged
     assert abs(got[42].lateness_hours - 7 * 24) < 1e-9 and got[42].flagged
     assert sum(r.flagged for r in got.values()) == 2
+
+
+def test_strict_job_stops_on_invalid_payload(spark, tables_dir):
+    import os
+    import tempfile
+
+    import pytest
+    write_log(spark, tables_dir, "txn_log", ODD_ROWS[:7] + [("k1", "null", 1, 3)])
+    out = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    accounts.account_totals_job(spark, tables_dir, os.path.join(out, "ok"), on_invalid="fail")
+    assert spark.read.parquet(os.path.join(out, "ok")).count() == 2
+    write_log(spark, tables_dir, "txn_log", ODD_ROWS)
+    with pytest.raises(Exception, match="invalid record"):
+        accounts.account_totals_job(spark, tables_dir, os.path.join(out, "bad"), on_invalid="fail")

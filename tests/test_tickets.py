@@ -104,3 +104,18 @@ def test_published_summaries(spark, tables_dir):
     snap = {r.movieTitle: (r.ticketsSoldTotal, list(r.seatsSold))
             for r in tickets.summary_snapshot(spark, tables_dir).collect()}
     assert snap == {"A": (1, [])}
+
+
+def test_strict_ticket_job_stops_on_undecodable_value(spark, tables_dir):
+    import os
+    import tempfile
+
+    import pytest
+    write_registry(spark, tables_dir)
+    write_log(spark, tables_dir, "sale_log", [(None, sale("A", 1, ["1"]), 0, 0), (None, b"junk", 0, 1)])
+    out = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    with pytest.raises(Exception, match="invalid record"):
+        tickets.ticket_summary_avro_job(spark, tables_dir, os.path.join(out, "s"), on_invalid="fail")
+    metrics = tickets.ticket_summary_avro_job(spark, tables_dir, os.path.join(out, "s2"), os.path.join(out, "q"))
+    assert metrics["records"] == 2
+    assert {r.reason for r in spark.read.parquet(os.path.join(out, "q")).collect()} == {"bad_magic"}
