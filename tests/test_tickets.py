@@ -7,7 +7,7 @@ def summary(spark, tables_dir):
             for r in tickets.ticket_summary(spark, tables_dir).collect()}
 
 
-def test_reference_sales(spark, tables_dir):
+def test_six_sales_three_titles(spark, tables_dir):
     write_registry(spark, tables_dir)
     rows = [("Good Movie", 2, ["3A", "3B"]), ("Medium Movie", 2, ["4F", "4G"]), ("Medium Movie", 1, ["5A"]),
             ("Good Movie", 4, ["6A", "6B", "6C", "6D"]), ("Awesome Movie", 1, ["7A"]),
