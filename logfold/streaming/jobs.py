@@ -293,3 +293,49 @@ def run_running_account_totals(spark: SparkSession, source: str, checkpoint: str
     run_to_end(start_changelog_query(result, checkpoint, output, output_mode="append"))
     written = _written(spark, output, result.schema)
     return spark.createDataFrame([], result.schema) if written is None else written.drop("version")
+
+
+RUNNING_SUMMARY_OUTPUT = ("partition int, offset bigint, movieTitle string, ticketsSoldTotal bigint, "
+                          "seatsSold array<string>")
+RUNNING_SUMMARY_STATE = "total bigint, seats array<string>"
+
+
+def _running_summary_step(key, batches, state):
+    """Fold one title's counted sales of a micro-batch in arrival order, a row each."""
+    import pandas as pd
+
+    total, seats = (int(state.get[0]), list(state.get[1])) if state.exists else (0, [])
+    rows = pd.concat(list(batches)).sort_values(["partition", "offset"])
+    out = []
+    for r in rows.itertuples(index=False):
+        total += int(r.ticketCount)
+        seats.extend(r.seats)
+        out.append((r.partition, r.offset, r.movieTitle, total, list(seats)))
+    state.update((total, seats))
+    yield pd.DataFrame(out, columns=["partition", "offset", "movieTitle", "ticketsSoldTotal", "seatsSold"])
+
+
+def running_ticket_summary_stream(stream: DataFrame, reg: avro.Registry, dedupe: bool = True) -> DataFrame:
+    """Per-record changelog of title summaries over a stream (append mode).
+
+    Each title keeps its running total and seat list as state; within a
+    micro-batch its sales are folded in arrival order. The rows equal the batch
+    per-record changelog when the log is delivered in arrival order
+    (partition, offset), since a title's sales span partitions. Output grows with
+    the square of a title's sales, as the per-record changelog does.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    counted = _counted_sales(stream, reg, dedupe).select("partition", "offset", "movieTitle", "ticketCount", "seats")
+    return counted.groupBy("movieTitle").applyInPandasWithState(
+        _running_summary_step, RUNNING_SUMMARY_OUTPUT, RUNNING_SUMMARY_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def run_running_ticket_summary(spark: SparkSession, source: str, registry_table: DataFrame, checkpoint: str,
+                               output: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the per-record summary changelog to ``output``; return every row written."""
+    reg = avro.load_registry(registry_table)
+    result = running_ticket_summary_stream(logs.read_log_stream(spark, source, max_files_per_trigger), reg)
+    run_to_end(start_changelog_query(result, checkpoint, output, output_mode="append"))
+    written = _written(spark, output, result.schema)
+    return spark.createDataFrame([], result.schema) if written is None else written.drop("version")
