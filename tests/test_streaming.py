@@ -107,3 +107,16 @@ def test_stream_quarantine_and_input_metrics(spark, tables_dir):
     assert [(r.movieTitle, r.ticketsSoldTotal) for r in got.collect()] == [("T", 3)]
     bad = {(r.offset, r.reason) for r in spark.read.parquet(quarantine).collect()}
     assert bad == {(1, "null_value"), (2, "bad_magic")}
+
+
+def test_input_tap_reports_metrics_per_micro_batch(spark, tables_dir):
+    from logfold.sources import logs
+    rows = [(None, sale("T", 1, ["A1"]), 0, 0), ("k", None, 0, 1), (None, b"junk", 0, 2), ("k", b"x", 0, 3)]
+    src = _stage(spark, tables_dir, "sale_log", rows, 2)
+    q = (jobs.tapped(logs.read_log_stream(spark, src, max_files_per_trigger=1), "ticket_input")
+         .writeStream.format("noop").option("checkpointLocation", os.path.join(tables_dir, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    seen = [p["observedMetrics"]["ticket_input"] for p in q.recentProgress
+            if p["numInputRows"] > 0 and "ticket_input" in p.get("observedMetrics", {})]
+    assert [(m["records"], m["null_keys"], m["null_values"]) for m in seen] == [(2, 1, 1), (2, 1, 0)]
