@@ -120,3 +120,48 @@ def test_input_tap_reports_metrics_per_micro_batch(spark, tables_dir):
     seen = [p["observedMetrics"]["ticket_input"] for p in q.recentProgress
             if p["numInputRows"] > 0 and "ticket_input" in p.get("observedMetrics", {})]
     assert [(m["records"], m["null_keys"], m["null_values"]) for m in seen] == [(2, 1, 1), (2, 1, 0)]
+
+
+def _made_up_transactions(n=60):
+    # Made-up accounts whose records interleave with rising offsets in one partition.
+    return [(f"k{i % 4}", '{"clientName": "c%d", "amount": %d.5, "transactionDateTime": "2024-06-%02dT09:00:00"}'
+             % (i % 3, i, 1 + (i * 7) % 28), 0, i) for i in range(n)]
+
+
+def test_account_changelog_versions_are_prefix_totals(spark, tables_dir):
+    rows = _made_up_transactions()
+    write_log(spark, tables_dir, "txn_log", rows)
+    src = _stage(spark, tables_dir, "txn_log", rows, 6)
+    out = os.path.join(tables_dir, "out")
+    jobs.run_account_totals(spark, src, os.path.join(tables_dir, "ck"), out, max_files_per_trigger=1)
+    prefixes = {}
+    for r in accounts.running_account_totals(spark, tables_dir).collect():
+        prefixes.setdefault(r.key, {})[r.transactionCount] = (
+            r.clientName, r.totalAmount, r.latestTransactionDateTime)
+    versions = {}
+    for r in spark.read.parquet(out).collect():
+        assert prefixes[r.key][r.transactionCount] == (r.clientName, r.totalAmount, r.latestTransactionDateTime)
+        versions.setdefault(r.key, []).append((r.version, r.transactionCount))
+    for vs in versions.values():
+        counts = [c for _, c in sorted(vs)]
+        assert counts == sorted(counts) and len(set(v for v, _ in vs)) == len(vs)
+
+
+def test_ticket_changelog_seat_lists_grow_by_prefix(spark, tables_dir):
+    write_registry(spark, tables_dir)
+    rows = [(None, sale(f"T{i % 3}", 1 + i % 2, [f"S{i}-{j}" for j in range(1 + i % 2)]), 0, i) for i in range(30)]
+    write_log(spark, tables_dir, "sale_log", rows)
+    src = _stage(spark, tables_dir, "sale_log", rows, 5)
+    out = os.path.join(tables_dir, "out")
+    final = {r.movieTitle: list(r.seatsSold) for r in jobs.run_ticket_summary(
+        spark, src, read_table(spark, tables_dir, "schema_registry"), os.path.join(tables_dir, "ck"), out,
+        max_files_per_trigger=1).collect()}
+    by_title = {}
+    for r in spark.read.parquet(out).collect():
+        by_title.setdefault(r.movieTitle, []).append((r.version, list(r.seatsSold)))
+    assert set(by_title) == set(final)
+    for title, vs in by_title.items():
+        lists = [s for _, s in sorted(vs)]
+        assert len(lists) > 1
+        for earlier, later in zip(lists, lists[1:] + [final[title]]):
+            assert later[:len(earlier)] == earlier
