@@ -189,3 +189,25 @@ def test_strict_job_stops_on_invalid_payload(spark, tables_dir):
     write_log(spark, tables_dir, "txn_log", ODD_ROWS)
     with pytest.raises(Exception, match="invalid record"):
         accounts.account_totals_job(spark, tables_dir, os.path.join(out, "bad"), on_invalid="fail")
+
+
+def test_snapshot_quarantine_lists_only_undecodable_latest_values(spark, tables_dir):
+    write_log(spark, tables_dir, "account_changelog", [
+        ("k1", '{"clientName": "ok", "totalAmount": 1, "transactionCount": 1, '
+               '"latestTransactionDateTime": "2024-01-01T00:00:00"}', 0, 0),
+        ("k1", '{"totalAmount": 1', 0, 1),                       # cut off: the latest value of k1
+        ("k2", '{"totalAmount": "1", "transactionCount": 1, "latestTransactionDateTime": "2024-01-01T00:00:00"}', 0, 2),
+        ("k2", '{"totalAmount": 2, "transactionCount": 2, "latestTransactionDateTime": "2024-01-02T00:00:00"}', 0, 3),
+        ("k3", '{"totalAmount": 2, "transactionCount": 2.5, "latestTransactionDateTime": "2024-01-02T00:00:00"}', 0, 4),
+        ("k4", None, 0, 5),
+    ])
+    got = {r.key: (r.offset, r.reason) for r in published.invalid_snapshot_values(spark, tables_dir).collect()}
+    assert got == {"k1": (1, "malformed"), "k3": (4, "bad_count")}
+    assert {r.key for r in published.account_snapshot(spark, tables_dir).collect()} == {"k2"}
+
+
+def test_kafka_options_read_committed_from_earliest():
+    from logfold.sources.logs import kafka_stream_options
+    opts = kafka_stream_options("broker:9092", "ledger.payments")
+    assert opts["startingOffsets"] == "earliest" and opts["kafka.isolation.level"] == "read_committed"
+    assert opts["subscribe"] == "ledger.payments"
