@@ -148,6 +148,8 @@ def running_concat(df: DataFrame, group: list[str], order_major: list[str], offs
     listed = F.collect_list(F.struct(*[F.col(c) for c in order_fields], F.col("_c_list").alias("_l"))).over(before)
     prefix = per_chunk.select(*ck, F.flatten(F.transform(F.array_sort(listed), lambda x: x["_l"])).alias("_p_list"))
     upto = Window.partitionBy(*ck).orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)
-    inner = F.flatten(F.collect_list(F.col(array_col)).over(upto))
-    out = d.join(prefix, on=ck, how="inner")
-    return out.withColumn(name, F.concat(F.col("_p_list"), inner)).drop("_p_list", _CHUNK)
+    # The window runs over the input rows before the (large) chunk prefix is
+    # joined on, so its buffer holds only one chunk of input rows.
+    inner = d.withColumn("_in_list", F.flatten(F.collect_list(F.col(array_col)).over(upto)))
+    out = inner.join(prefix, on=ck, how="inner")
+    return out.withColumn(name, F.concat(F.col("_p_list"), F.col("_in_list"))).drop("_p_list", "_in_list", _CHUNK)

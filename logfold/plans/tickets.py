@@ -275,13 +275,15 @@ def ticket_summary_avro_job(spark: SparkSession, tables_dir: str, output_path: s
 
 
 def running_summary_from(counted: DataFrame, chunk_size: int = ordered.DEFAULT_CHUNK) -> DataFrame:
-    """The title summary after every counted sale, in arrival order."""
-    run = ordered.running_totals(counted, group=["movieTitle"], order_major=["partition"], offset="offset",
-                                 sums={"ticketsSoldTotal": "ticketCount"}, chunk_size=chunk_size)
-    run = ordered.running_concat(run, group=["movieTitle"], order_major=["partition"], offset="offset",
+    """The title summary after every counted sale, in arrival order.
+
+    A counted sale's ticket count equals its number of seats, so the running
+    total is the length of the running seat list and one chunked scan gives both.
+    """
+    run = ordered.running_concat(counted, group=["movieTitle"], order_major=["partition"], offset="offset",
                                  array_col="seats", name="seatsSold", chunk_size=chunk_size)
     return run.select("partition", "offset", "movieTitle",
-                      F.col("ticketsSoldTotal").cast("long").alias("ticketsSoldTotal"), "seatsSold")
+                      F.size("seatsSold").cast("long").alias("ticketsSoldTotal"), "seatsSold")
 
 
 def running_ticket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
