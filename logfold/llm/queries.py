@@ -15,9 +15,11 @@ from logfold.llm import (
     decontaminate,
     line_dedup,
     mixture,
+    near_duplicates,
     quality,
     substring_dedup,
     suffix_dedup,
+    surrogates,
     token_counts,
     token_file,
 )
@@ -77,3 +79,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of unigram pieces in each document."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), ranked=True)
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of each document's n-gram set and the smallest doc_id among its near duplicates."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_SECRET", "surrogates"))

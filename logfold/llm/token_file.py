@@ -12,9 +12,9 @@ repeats lost tasks and commits only whole ones.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,44 +27,73 @@ from logfold.llm import arrays
 from logfold.session import new_work_dir
 
 BLOCK_TOKENS = 1 << 20
-KNOWN_CHUNKS = 1 << 20
+KNOWN_PIECES = 1 << 22
 BLOCKS = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
 # byte lengths of the four values that a control byte stands for
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.int64)
-_CHUNK = re.compile(r"\s*\S+|\s+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+_PUNCTUATION, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_PUNCTUATION[list(b".,;:!?#$%&*")] = True
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+# white space outside ASCII
+_WIDE_SPACES = [chr(x).encode() for x in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 
-class ChunkEncoder:
-    """Encodes texts by their white-space chunks and remembers chunks it has seen.
+def piece_starts(data: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """Places where a byte-level BPE tokenizer splits a text, whatever stands around them.
 
-    The tokenizer never joins characters across the start of a run of blanks and
-    newlines, so chunks that begin there can be encoded on their own. Texts with
-    any other white space are encoded whole.
+    These are the start of a text, the first of a run of white space, and ASCII
+    punctuation after an ASCII letter.
     """
+    space, start = ~arrays.NOT_SPACE[data], np.zeros(len(data), bool)
+    start[1:] = (space[1:] & ~space[:-1]) | (_PUNCTUATION[data[1:]] & _LETTER[data[:-1]])
+    # no split at a blank that follows wider white space, which belongs to the same run
+    at = np.flatnonzero(start[3:] & (data[2:-1] >= 0x80)) + 3
+    for wide in _WIDE_SPACES:
+        found = np.ones(len(at), bool)
+        for i, byte in enumerate(reversed(wide)):
+            found &= data[at - 1 - i] == byte
+        start[at[found]] = False
+    start[off[:-1][off[:-1] < off[1:]]] = True
+    return np.flatnonzero(start)
+
+
+class PieceEncoder:
+    """Encodes many texts at once and remembers the ids of each distinct piece between two splits."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _OTHER_SPACE.search(text):
-            return self._ids([text])[0]
-        chunks = _CHUNK.findall(text)
-        missing = list(set(chunks).difference(self.known))
-        if len(self.known) + len(missing) > KNOWN_CHUNKS:
-            self.known.clear()
-            missing = list(set(chunks))
-        self.known.update(zip(missing, self._ids(missing), strict=True))
-        return b"".join(map(self.known.__getitem__, chunks))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-_encoders: dict[str, ChunkEncoder] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.off = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each text's first one."""
+        start = piece_starts(data, off)
+        end = np.append(start[1:], len(data)) if len(start) else start
+        key, first, number = np.unique(arrays.range_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.keys) > KNOWN_PIECES:
+            self.forget()
+        at = np.searchsorted(self.keys, key)
+        new = np.ones(len(key), bool)
+        new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != key[at < len(self.keys)]
+        if new.any():
+            self._learn(key[new], at[new], [data[a:b].tobytes().decode() for a, b in zip(start[first[new]], end[first[new]], strict=True)])
+        place = self.places[np.searchsorted(self.keys, key)][number]
+        size = np.diff(self.off)[place]
+        return self.ids[arrays.spread(self.off[place], size)], arrays.offsets(size)[np.searchsorted(start, off)]
+
+    def _learn(self, keys: np.ndarray, at: np.ndarray, texts: list[str]) -> None:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.keys = np.insert(self.keys, at, keys)
+        self.places = np.insert(self.places, at, len(self.off) - 1 + np.arange(len(keys)))
+        self.off = np.append(self.off, self.off[-1] + np.cumsum([len(x) for x in ids]))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4"))
+
+
+_encoders: dict[str, PieceEncoder] = {}
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -91,33 +120,35 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def _encode(tokenizer: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, ChunkEncoder(tokenizer))
-        part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
-        docs: list[int | None] = []
-        texts: list[bytes] = []
-        number = size = 0
+        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, PieceEncoder(tokenizer))
+        part, number, size = TaskContext.get().partitionId(), 0, 0
+        waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            docs, ids, lengths = zip(*waiting, strict=True)
+            ids = np.concatenate(ids)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)]),
-                 pa.array([docs], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in texts]], pa.list_(pa.int64())),
+                 _one_list(pa.concat_arrays(docs)), _one_list(pa.array(np.concatenate(lengths))),
                  *(pa.array([x], pa.binary()) for x in pack(ids))],
                 names=["part", "block", "n_tokens", "doc_ids", "lengths", "ranked", "control", "data"])
 
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                docs.append(doc)
-                texts.append(encoder.encode(text.as_py() or "") + end)
-                size += len(texts[-1]) // 4
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    docs, texts, number, size = [], [], number + 1, 0
-        if docs:
+        for rows, data, off in arrays.text_slices(batches):
+            ids, first = encoder.encode(data, off)
+            waiting.append((rows.column(0), np.insert(ids, first[1:], np.uint32(end_id)), np.diff(first) + 1))
+            size += len(waiting[-1][1])
+            if size >= BLOCK_TOKENS:
+                yield block()
+                waiting, number, size = [], number + 1, 0
+        if waiting:
             yield block()
     return run
 
 
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode each text, append `end_id`, and write all ids to `path` in ascending doc_id order.
 

@@ -22,13 +22,17 @@ def test_packing_round_trip():
         assert (token_file.unpack(*token_file.pack(ids.astype("<u4")), len(ids)) == ids).all()
 
 
-def test_chunks_give_the_tokenizers_ids(tokenizer):
+def test_pieces_give_the_tokenizers_ids(tokenizer):
     r = random.Random(2)
-    parts = [" ", "  ", "\n", "\n\n ", "word", "Été", "don't", "42", "!!", "<|endoftext|>", "\t", "\x1c", " ", "日本", "'s", "_", "\x00", "é"]
-    encoder, whole = token_file.ChunkEncoder(tokenizer), Tokenizer.from_file(tokenizer)
-    for _ in range(3000):
-        text = "".join(r.choice(parts[:11] if r.random() < .6 else parts) for _ in range(r.randint(0, 12)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    parts = [" ", " ", "\n", "\n\n ", "word", "Été", "don't", "42", "!!", ",", "<|endoftext|>",
+             "\t", "\x1c", "\xa0", "\u2003", "\u3000", "日本", "'s", "_", "\x00", "é", "“", "&", "\x85"]
+    texts = ["".join(r.choice(parts[:11] if r.random() < .6 else parts) for _ in range(r.randint(0, 12))) for _ in range(20_000)]
+    encoder, whole = token_file.PieceEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    for lo in range(0, len(texts), 1000):
+        some = [x.encode() for x in texts[lo:lo + 1000]]
+        ids, first = encoder.encode(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)]))
+        for i, text in enumerate(texts[lo:lo + 1000]):
+            assert ids[first[i]:first[i + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_manifest(spark, documents, tokenizer, monkeypatch):
