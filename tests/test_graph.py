@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from logfold.operators.graph import component_labels
 
 
@@ -27,11 +29,17 @@ def test_components_match_union_find(spark):
     assert got == expect
 
 
-def test_long_chain_settles(spark):
-    # a path k00 - n0 - k01 - n1 - k02 - ... whose smallest key is at one end
-    edges = []
-    for i in range(40):
-        edges += [(f"k{i:02d}", f"n{i}"), (f"k{i + 1:02d}", f"n{i}")]
+def test_long_chains_settle_in_any_numbering(spark, monkeypatch):
+    # paths a - b - c - ... that meet the smallest key at one end and then count down or up, or jump about
+    n, edges, expect = 1000, [], {}
+    orders = {"d": [0, *range(n - 1, 0, -1)], "u": range(n), "r": random.Random(3).sample(range(n), n)}
+    for name, order in orders.items():
+        keys = [f"{name}{i:04d}" for i in order]
+        edges += [(key, f"{name}-{i + j}") for i, key in enumerate(keys) for j in (0, 1)]
+        expect |= dict.fromkeys(keys, f"{name}0000")
+    rounds = []
+    is_empty = DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: rounds.append(1) or is_empty(df))
     df = spark.createDataFrame(edges, "key string, name string")
-    got = {r.key: r.label for r in component_labels(df, "key", "name", max_rounds=12).collect()}
-    assert got == {f"k{i:02d}": "k00" for i in range(41)}
+    assert {r.key: r.label for r in component_labels(df, "key", "name").collect()} == expect
+    assert len(rounds) <= 25
