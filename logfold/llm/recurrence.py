@@ -59,14 +59,21 @@ class Recurrence:
     within_document: bool
 
 
-def repeated_ranges(texts: DataFrame, how: Recurrence) -> DataFrame:
-    """Per document the unit ranges [lo, hi) covered by windows that occur earlier.
+def with_repeated_ranges(docs: DataFrame, how: Recurrence) -> DataFrame:
+    """doc_id, text and ranges: the unit ranges [lo, hi) covered by windows that occur earlier.
 
-    `texts` has doc_id (bigint) and text, dealt by doc_id. Rows without a doc_id
-    take no part. Returns doc_id and ranges, an array of (lo, hi), for documents
-    that have any.
+    Rows without a doc_id take no part and have null ranges. The texts are dealt
+    by doc_id once, and all steps that need them read that same shuffle.
     """
-    known = texts.where(F.col("doc_id").isNotNull())
+    # a cast without effect would keep Spark from seeing that the shuffles are the same
+    doc_id = "doc_id" if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("bigint")
+    texts = docs.select(doc_id, "text")
+    known = texts.where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    unknown = texts.where(F.col("doc_id").isNull()).withColumn("ranges", F.lit(None).cast("array<struct<lo:bigint,hi:bigint>>"))
+    return known.join(_repeated_ranges(known, how), "doc_id", "left").unionByName(unknown)
+
+
+def _repeated_ranges(known: DataFrame, how: Recurrence) -> DataFrame:
     recurring = (known.mapInArrow(_anchors(how), "anchor bigint, doc_id bigint")
                  .repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(_more_than_once, "anchor bigint, doc_id bigint")

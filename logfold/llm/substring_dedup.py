@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logfold.llm import arrays, recurrence
 
@@ -126,8 +125,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id must have the same text and get the same result. Only doc_id and text
     are read, so other columns may have any name. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartition("doc_id")
-    return texts.join(recurrence.repeated_ranges(texts, WORD_WINDOWS), "doc_id", "left").mapInArrow(
+    return recurrence.with_repeated_ranges(docs, WORD_WINDOWS).mapInArrow(
         _kept_words, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logfold.llm import arrays, recurrence
 
@@ -80,8 +79,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     text and count as one document. Only doc_id and text are read, so other
     columns may have any name. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartition("doc_id")
-    return texts.join(recurrence.repeated_ranges(texts, BYTE_WINDOWS), "doc_id", "left").mapInArrow(
+    return recurrence.with_repeated_ranges(docs, BYTE_WINDOWS).mapInArrow(
         _kept_bytes, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
