@@ -53,7 +53,9 @@ def solve_duals(groups: DataFrame, sources: DataFrame, most: int = MOST_COPIES)
 
     groups: source, leaning and size (of all documents with that leaning).
     """
-    duals = sources.select("source", "target", F.when(F.col("target") > 0, 0.0).otherwise(-700.0).alias("dual")).checkpoint()
+    # the solution without leanings is a close start
+    start = F.when(F.col("target") > 0, F.log(F.col("target") / F.col("source_size"))).otherwise(-700.0)
+    duals = sources.select("source", "target", start.alias("dual")).checkpoint()
     for _ in range(STEPS):
         rate = F.exp(F.col("dual") + F.col("leaning"))
         sums = (_with_source(groups, duals).groupBy("source", "target", "dual")

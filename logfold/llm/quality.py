@@ -66,7 +66,9 @@ def ledger(docs: DataFrame, *keep: str) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs, *keep).withColumn("failed", failed)
+    judged = measure(docs, *keep).withColumn("failed", failed)
+    # filters don't cross `inline`; pushed below it, they would repeat the measurements for every word
+    return judged.select(*keep, F.inline(F.array(F.struct(*(c for c in judged.columns if c not in keep)))))
 
 
 def passes(policy: str) -> Column:
