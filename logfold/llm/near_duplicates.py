@@ -196,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .mapInArrow(_meetings, "token bigint, n bigint, node bigint, centre_n bigint, centre bigint").checkpoint())
     first_of = documents.where("doc_id is not null and n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     in_meetings = meetings.select("node").union(meetings.select("centre")).distinct()
-    node_texts = first_of.join(in_meetings, "node", "left_semi").join(texts, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    node_texts = first_of.join(in_meetings, "node", "left_semi").join(texts, "doc_id").dropDuplicates(["node"]).select("node", "text").checkpoint()
 
     near = lambda small, large: F.col(small) * 100 >= F.col(large) * PERCENT
     with_first = meetings.where(near("centre_n", "n")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
