@@ -11,9 +11,11 @@ token all documents are first compared with one of them. Pairs that still lie
 in different components at some shared token follow; a pair within a component
 could add nothing.
 
-Documents with equal sets are one node from the start. A node's text is sent
-once for each comparison, and once for every few comparisons if many others are
-compared with it.
+Documents with equal sets are one node from the start. Each node has a small
+histogram of its tokens. Histograms can't differ by more than the sets do, so
+they rule out most pairs that aren't similar before any text is sent. A node's
+text is then sent once for each comparison, and once for every few comparisons
+if many others are compared with it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ WORDS = 5
 PERCENT = 80
 FREQUENT = 1 << 18
 GROUPS = 16
+BINS = 256
+SMALL = 1 << 20
 MORE_ORDERS = (0x51ED270B27D4EB4F, 0x2545F4914F6CDD1D)
 
 
@@ -62,6 +66,14 @@ def _node_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return arrays.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def histograms(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row for each set: how many of its tokens fall into each bin, up to 255."""
+    n = len(first) - 1
+    owner = np.repeat(np.arange(n), np.diff(first))
+    at = owner * BINS + (arrays.mix(grams) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=n * BINS), 255).astype(np.uint8).reshape(n, BINS)
+
+
 def prefix_size(n: np.ndarray) -> np.ndarray:
     return n - (n * PERCENT + 99) // 100 + 1
 
@@ -77,11 +89,13 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, count = np.unique(grams, return_counts=True)
         token, count = token[count > 1], count[count > 1]
         none = lambda n: pa.nulls(n, pa.int64())
+        bins = pa.array([row.tobytes() for row in histograms(grams, first)], pa.binary())
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([_column(rows, "doc_id"), none(len(token))]),
             pa.concat_arrays([pa.array(_node_ids(grams, first)), none(len(token))]),
             pa.concat_arrays([none(len(rows)), pa.array(token.view(np.int64))]),
-            pa.array(np.concatenate([np.diff(first), count]))], names=["doc_id", "node", "token", "n"])
+            pa.array(np.concatenate([np.diff(first), count])),
+            pa.concat_arrays([bins, pa.nulls(len(token), pa.binary())])], names=["doc_id", "node", "token", "n", "bins"])
 
 
 def _prefixes(frequent: np.ndarray) -> Callable:
@@ -124,8 +138,25 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (token[-1], node[-1], centre[-1], centre_n[-1])
 
 
+def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose histograms allow them to be similar. Rows come in the order of `_side_by_side`."""
+    n, bins = np.zeros(1, np.int64), np.zeros((1, BINS), np.int16)  # the latest own row goes ahead of each batch
+    for rows in batches:
+        if not len(rows):
+            continue
+        own = np.append(True, _column(rows, "b").is_null().to_numpy(zero_copy_only=False))
+        n = np.append(n, _column(rows, "n").to_numpy())
+        new = np.frombuffer(b"".join(_column(rows, "bins").to_pylist()), np.uint8).reshape(-1, BINS)
+        bins = np.concatenate([bins, new.astype(np.int16)])
+        whole = np.maximum.accumulate(np.where(own, np.arange(len(own)), 0))
+        apart = np.abs(bins - bins[whole]).sum(axis=1, dtype=np.int64)  # at most the tokens that only one set has
+        near = pa.array((~own & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + n[whole])))[1:])
+        yield rows.select(["a", "b"]).filter(near)
+        n, bins = n[whole[-1:]], bins[whole[-1:]]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that are similar. Rows come sorted by `a`, its own text (without `b`) ahead of its partners'."""
+    """Pairs that are similar. Rows come in the order of `_side_by_side`."""
     a, whole, prefixes = None, None, []
     for rows, data, off in arrays.text_slices(batches):
         grams, first = shingle_sets(data, off)
@@ -153,14 +184,23 @@ def _prefix(tokens: np.ndarray, order: int) -> np.ndarray:
     return np.partition(arrays.mix(tokens ^ np.uint64(order)), size - 1)[:size]
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. texts: node and text of each node."""
+def _side_by_side(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """The columns of each pair's `b`, sorted by `a`, whose own row (without `b`) comes ahead of its partners'."""
     group = F.pmod("b", F.lit(GROUPS)).cast("int").alias("group")
-    partners = pairs.join(texts, F.col("b") == F.col("node")).select("a", "b", group, "text")
-    own = pairs.select("a", group).distinct().join(texts, F.col("a") == F.col("node")).select(
-        "a", F.lit(None).cast("bigint").alias("b"), "group", "text")
+    partners = pairs.join(nodes, F.col("b") == F.col("node")).select("a", "b", group, *columns)
+    own = pairs.select("a", group).distinct().join(nodes, F.col("a") == F.col("node")).select(
+        "a", F.lit(None).cast("bigint").alias("b"), "group", *columns)
     return (partners.unionByName(own).repartition("a", "group").sortWithinPartitions("a", "group", F.col("b").asc_nulls_first())
-            .select("a", "b", "text").mapInArrow(_compare, "a bigint, b bigint"))
+            .select("a", "b", *columns))
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are linked. nodes: node, doc_id, n and bins of each node."""
+    pairs = _side_by_side(pairs, nodes, "n", "bins").mapInArrow(_maybe_similar, "a bigint, b bigint").checkpoint()
+    compared = nodes.select("node", "doc_id").join(pairs.select("a").union(pairs.select("b")).distinct(), F.col("node") == F.col("a"), "left_semi").checkpoint()
+    # up to SMALL rows of two numbers are sent to the texts; more of them meet the texts in a shuffle
+    few = F.broadcast(compared) if compared.count() <= SMALL else compared
+    return _side_by_side(pairs, texts.join(few, "doc_id").select("node", "text"), "text").mapInArrow(_compare, "a bigint, b bigint").checkpoint()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -183,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    profile = texts.mapInArrow(_profile, "doc_id bigint, node bigint, token bigint, n bigint").checkpoint()
+    profile = texts.mapInArrow(_profile, "doc_id bigint, node bigint, token bigint, n bigint, bins binary").checkpoint()
     documents = profile.where("token is null").select("doc_id", "node", "n")
     frequent = (profile.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow())  # at most FREQUENT rows
@@ -194,13 +234,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     meetings = (texts.where(F.col("doc_id").isNotNull()).mapInArrow(_prefixes(last), "token bigint, n bigint, node bigint")
                 .repartition("token").sortWithinPartitions("token", "n", "node")
                 .mapInArrow(_meetings, "token bigint, n bigint, node bigint, centre_n bigint, centre bigint").checkpoint())
-    first_of = documents.where("doc_id is not null and n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    in_meetings = meetings.select("node").union(meetings.select("centre")).distinct()
-    node_texts = first_of.join(in_meetings, "node", "left_semi").join(texts, "doc_id").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    nodes = (profile.where("doc_id is not null and n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "n", "bins")).alias("first"))
+             .select("node", "first.*").checkpoint())
 
     near = lambda small, large: F.col(small) * 100 >= F.col(large) * PERCENT
     with_first = meetings.where(near("centre_n", "n")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _similar(with_first, node_texts).checkpoint()
+    links = _similar(with_first, nodes, texts)
 
     members = meetings.select("token", "node", "n").union(meetings.select("token", "centre", "centre_n").distinct())
     labels = _components(links)
@@ -210,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     a, b = (open_members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "label"))) for x in "ab")
     across = (a.join(b, "token").where((F.col("label_a") < F.col("label_b")) & near("n_a", "n_b") & near("n_b", "n_a"))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(with_first, ["a", "b"], "left_anti"))
-    more = _similar(across, node_texts).checkpoint()
+    more = _similar(across, nodes, texts)
     labels = _components(links.union(more)) if not more.isEmpty() else labels
 
     grouped = documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
