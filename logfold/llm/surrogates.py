@@ -24,7 +24,8 @@ MALE = "Mr|Monsieur|Herr|Sr|Señor|Г-н|Господин"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: In order of precedence; each pattern also fits its whole entity alone.
 KINDS = {
-    "email": r"[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # starting only where letters or digits start keeps the search linear in long runs without spaces
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)",
@@ -107,9 +108,11 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     alone, so null and repeated doc_ids stay as they are. Other columns are not
     read. No rows give no rows.
     """
-    found = docs.select(F.col("doc_id").cast("bigint"), "text", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("values"))
-    clean = F.coalesce(F.size("values") == 0, F.lit(True))
-    with_any = found.where(~clean).withColumn("same_text", F.struct(F.xxhash64("text").alias("h"), F.length("text").alias("n"))).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    # the test ends at a text's first entity; only texts that have one are searched to their end
+    has_any = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    found = texts.where(has_any).withColumn("values", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    with_any = found.withColumn("same_text", F.struct(F.xxhash64("text").alias("h"), F.length("text").alias("n"))).checkpoint()
 
     kind, plain = _describe(F.col("value"))
     values = (with_any.dropDuplicates(["same_text"]).select("same_text", F.posexplode("values").alias("place", "value"))
@@ -120,4 +123,4 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     gaps = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(gaps, F.array_append(F.col("new.new"), ""), lambda gap, new: F.concat(gap, new)), "")
     replaced = with_any.join(new, "same_text").select("doc_id", F.size("values").cast("bigint").alias("n_entities"), text.alias("text"))
-    return replaced.unionByName(found.where(clean).select("doc_id", F.lit(0).cast("bigint").alias("n_entities"), "text"))
+    return replaced.unionByName(texts.where(~has_any).select("doc_id", F.lit(0).cast("bigint").alias("n_entities"), "text"))
