@@ -3,7 +3,9 @@
 import random
 import re
 
-from logfold.llm.near_duplicates import keep_one_each, near_duplicate_groups
+import numpy as np
+
+from logfold.llm.near_duplicates import histograms, keep_one_each, near_duplicate_groups
 
 
 def brute(rows):
@@ -61,3 +63,12 @@ def test_odd_rows(documents):
     kept = keep_one_each(docs)
     assert kept.columns == docs.columns and sorted(x.doc_id or 0 for x in kept.collect()) == [0, 4, 4, 7, 8]
     assert near_duplicate_groups(documents([])).collect() == []
+
+
+def test_histograms_differ_by_no_more_than_the_sets():
+    r = np.random.default_rng(5)
+    for size in (1, 30, 3000, 200000):
+        a = np.unique(r.integers(0, 1 << 62, size).astype(np.uint64))
+        b = np.union1d(a[size // 9:], r.integers(0, 1 << 62, size // 9).astype(np.uint64))
+        x, y = histograms(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)])).astype(int)
+        assert abs(x - y).sum() <= len(np.setxor1d(a, b))
