@@ -250,9 +250,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     across = (a.join(b, "token").where((F.col("label_a") < F.col("label_b")) & near("n_a", "n_b") & near("n_b", "n_a"))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(with_first, ["a", "b"], "left_anti"))
     more = _similar(across, nodes, texts)
-    labels = _components(links.union(more)) if not more.isEmpty() else labels
+    for side in ("a", "b"):  # these links join whole components, which their labels stand for
+        more = (more.join(labels.select(F.col("node").alias(side), "label"), side, "left")
+                .withColumn(side, F.coalesce("label", side)).drop("label"))
+    merged = _components(more.select("a", "b")).select(F.col("node").alias("label"), F.col("label").alias("merged"))
 
-    grouped = documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
+    grouped = (documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
+               .join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")))
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
