@@ -27,6 +27,7 @@ from logfold.llm import arrays
 from logfold.session import new_work_dir
 
 BLOCK_TOKENS = 1 << 20
+SLICE_BYTES = 1 << 19  # of text encoded at once; more takes more memory and saves no time
 KNOWN_PIECES = 1 << 22
 BLOCKS = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
@@ -133,7 +134,7 @@ def _encode(tokenizer: str, end_id: int) -> Callable:
                  *(pa.array([x], pa.binary()) for x in pack(ids))],
                 names=["part", "block", "n_tokens", "doc_ids", "lengths", "ranked", "control", "data"])
 
-        for rows, data, off in arrays.text_slices(batches):
+        for rows, data, off in arrays.text_slices(batches, limit=SLICE_BYTES):
             ids, first = encoder.encode(data, off)
             waiting.append((rows.column(0), np.insert(ids, first[1:], np.uint32(end_id)), np.diff(first) + 1))
             size += len(waiting[-1][1])
