@@ -204,8 +204,10 @@ def token_manifest(spark: SparkSession, path: str) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("block")
     starts = blocks.withColumn("within", F.sum("n_tokens").over(in_part) - F.col("n_tokens")).join(before, "part").select(
         "part", "block", (F.col("before") + F.col("within")).alias("block_start"))
-    docs = read_token_ids(spark, path).mapInArrow(
-        _checksums, "part int, block int, doc_id bigint, at bigint, n_tokens bigint, ids_crc32 bigint")
+    # decoding and summing share one Python process, so ids don't pass through the JVM between them
+    docs = spark.read.schema(BLOCKS).parquet(path).mapInArrow(
+        lambda batches: _checksums(_decode(batches)),
+        "part int, block int, doc_id bigint, at bigint, n_tokens bigint, ids_crc32 bigint")
     return docs.join(starts, ["part", "block"]).select(
         "doc_id", (F.col("block_start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 
