@@ -7,8 +7,9 @@ Decoding parses each payload once, JVM-side, into a variant and inspects it:
 * then per-field checks with exact types: a JSON number for decimals (quoted
   numbers are rejected), an integer, or an ISO local date-time string.
 
-Unknown fields are ignored and field order does not matter. Decimals are read from
-the number text, never through floating point.
+Unknown fields are ignored and field order does not matter. Of a repeated field the
+last value counts. Decimals are read from the number text, never through floating
+point.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _SENTINEL_VALUE = "\u0000eof"
 
 # ISO-8601 local date-time as ISO_LOCAL_DATE_TIME reads it: 'T' separator, optional
 # seconds and up to nine fraction digits, no zone.
-ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 # Time format written back: microsecond precision.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -48,12 +49,13 @@ def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> Da
     Each step is its own projection, and Spark keeps a projection whose expensive
     output is used more than once, so every payload is parsed exactly once.
     ``fields`` maps a field name to its expected kind: ``number``, ``integer``,
-    ``datetime`` or ``string``.
+    ``datetime`` or ``string``. Sets the session to accept repeated field names.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     w, v = f"{prefix}w", f"{prefix}v"
     df = df.withColumn(w, parse_single_json(F.col(text)))
-    single = (F.col(w).isNotNull()
-              & (F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+    # the comparison is null if text after the value ends the array early
+    single = (F.coalesce(F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(_SENTINEL_VALUE), F.lit(False))
               & F.try_variant_get(F.col(w), "$[2]", "variant").isNull())
     trimmed = F.col(text)
     df = df.select("*", F.when(single, F.variant_get(F.col(w), "$[0]", "variant")).alias(v),
@@ -70,7 +72,9 @@ def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> Da
         fv = F.col(f"{prefix}f_{name}")
         t = F.schema_of_variant(fv)
         if kind == "number":
-            val = F.try_variant_get(fv, "$", AMOUNT_TYPE.simpleString())
+            # a variant keeps numbers with an exponent or over 38 digits as doubles, so these are read again
+            exact = F.from_json(F.col(text), f"`{name}` {AMOUNT_TYPE.simpleString()}")[name]
+            val = F.when(t == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(fv, "$", AMOUNT_TYPE.simpleString()))
             ok = (t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")) & val.isNotNull()
         elif kind == "integer":
             val = F.try_variant_get(fv, "$", "bigint")
@@ -81,7 +85,7 @@ def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> Da
             ok = val.isNotNull()
         else:
             val = F.try_variant_get(fv, "$", "string")
-            ok = F.lit(True)
+            ok = fv.isNull() | t.isin("STRING", "VOID")
         out += [val.alias(f"{prefix}val_{name}"), ok.alias(f"{prefix}ok_{name}")]
     return df.select("*", *out).drop(*[f"{prefix}f_{n}" for n in fields], v)
 
@@ -127,8 +131,8 @@ def decode_account_total(df: DataFrame, text: str, prefix: str = "_a_") -> DataF
 
     Valid: one JSON object with a numeric ``totalAmount``, an integer
     ``transactionCount`` and an ISO local date-time ``latestTransactionDateTime``;
-    ``clientName`` may be null or missing. Added columns: ``reason`` (null, or
-    ``malformed``, ``not_object``, ``bad_amount``, ``bad_count``, ``bad_time``),
+    ``clientName`` is a string, null or missing. Added columns: ``reason`` (null, or
+    ``malformed``, ``not_object``, ``bad_amount``, ``bad_count``, ``bad_time``, ``bad_name``),
     ``clientName``, ``totalAmount``, ``transactionCount``, ``latestTransactionDateTime``.
     """
     d = _staged(df, text, {"clientName": "string", "totalAmount": "number", "transactionCount": "integer",
@@ -137,7 +141,8 @@ def decode_account_total(df: DataFrame, text: str, prefix: str = "_a_") -> DataF
     reason = (F.when(_base_reason(p).isNotNull(), _base_reason(p))
               .when(~F.col(f"{p}ok_totalAmount"), F.lit("bad_amount"))
               .when(~F.col(f"{p}ok_transactionCount"), F.lit("bad_count"))
-              .when(~F.col(f"{p}ok_latestTransactionDateTime"), F.lit("bad_time")))
+              .when(~F.col(f"{p}ok_latestTransactionDateTime"), F.lit("bad_time"))
+              .when(~F.col(f"{p}ok_clientName"), F.lit("bad_name")))
     valid = reason.isNull()
     return _seal(d, p, [reason.alias("reason"), F.col(f"{p}val_clientName").alias("clientName"),
                         F.when(valid, F.col(f"{p}val_totalAmount")).alias("totalAmount"),

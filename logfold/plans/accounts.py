@@ -354,8 +354,7 @@ def accounts_with_several_names(spark: SparkSession, tables_dir: str) -> DataFra
 
 def distinct_accounts_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct keys per UTC day of log time (HyperLogLog++, ``rsd`` error)."""
-    log = logs.distinct_records(_txn_log(spark, tables_dir).where(F.col("key").isNotNull())
-                                .select("topic", "partition", "offset", "key", "timestamp"))
+    log = _txn_log(spark, tables_dir).where(F.col("key").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
     return (log.groupBy(day.alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_accounts")))

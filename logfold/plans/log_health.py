@@ -110,13 +110,12 @@ def log_publish_job(spark: SparkSession, tables_dir: str, output_path: str,
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account-totals changelog collapsed to its current value per key."""
-    log = _read(spark, tables_dir, ACCOUNT_CHANGELOG).select("topic", "partition", "offset", "key", "value")
-    return logs.latest_per_key(logs.distinct_records(log))
+    return logs.latest_per_key(_read(spark, tables_dir, ACCOUNT_CHANGELOG))
 
 
 def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account-totals changelog compacted: each key's last record, tombstones kept."""
-    return logs.compact(logs.distinct_records(_read(spark, tables_dir, ACCOUNT_CHANGELOG)))
+    return logs.compact(_read(spark, tables_dir, ACCOUNT_CHANGELOG))
 
 
 def compact_changelog_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:

@@ -42,8 +42,7 @@ def account_changelog_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _latest_decoded(log: DataFrame) -> DataFrame:
     """Each text key's latest record by arrival, decoded (only that one is parsed)."""
-    d = logs.distinct_records(log.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "value"))
-    d = d.select("partition", "offset", utf8_text("key").alias("key"), "value")
+    d = log.where(F.col("key").isNotNull()).select("partition", "offset", utf8_text("key").alias("key"), "value")
     latest = (d.groupBy("key").agg(F.max_by(F.struct("partition", "offset", "value"), logs.arrival()).alias("_l"))
               .select("key", "_l.partition", "_l.offset", utf8_text("_l.value").alias("value")))
     return J.decode_account_total(latest, "value")

@@ -416,7 +416,7 @@ def summary_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_snapshot_from(log: DataFrame, reg: avro.Registry) -> DataFrame:
     """Latest live summary per key; a tombstone or undecodable latest value hides it."""
-    latest = logs.latest_per_key(logs.distinct_records(log.select("topic", "partition", "offset", "key", "value")))
+    latest = logs.latest_per_key(log)
     dec = records.sealed(latest.withColumn("summary", avro.decode_framed("value", reg, SUMMARY_SUBJECT)), "summary")
     return dec.where(F.col("summary.reason").isNull()).select(
         "summary.movieTitle", "summary.ticketsSoldTotal", "summary.seatsSold")

@@ -109,6 +109,7 @@ def drop_null_records(df: DataFrame) -> DataFrame:
 def compact(df: DataFrame) -> DataFrame:
     """Keep each key's last record by arrival, tombstones included.
 
+    Rows repeated in full need no de-duplication first: they can't change which record is last.
     Null keys are dropped and keys compare as bytes. The result is a fixed point:
     compacting it again returns it unchanged.
     """

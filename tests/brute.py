@@ -26,12 +26,6 @@ def distinct(rows: list[dict]) -> list[dict]:
     return sorted(out, key=lambda r: (r["partition"], r["offset"]))
 
 
-def _no_duplicate_fields(pairs):
-    if len({k for k, _ in pairs}) != len(pairs):
-        raise ValueError("duplicate field")
-    return dict(pairs)
-
-
 def parse_time(v):
     if not isinstance(v, str):
         return None
@@ -48,7 +42,7 @@ def parse_time(v):
 def decode_json(text: str, number: list[str], integer: list[str], time: list[str]):
     """(reason, object) with the same reasons as the jobs."""
     try:
-        o = json.loads(text, parse_float=Decimal, object_pairs_hook=_no_duplicate_fields)
+        o = json.loads(text, parse_float=Decimal)
     except ValueError:
         return "malformed", None
     if not isinstance(o, dict):
