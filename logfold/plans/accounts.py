@@ -67,12 +67,20 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     return J.decode_transaction(d, "value")
 
 
-def valid_transactions(log: DataFrame) -> DataFrame:
-    """Distinct valid transactions: topic, partition, offset, key, clientName,
-    amount, transactionDateTime."""
-    d = (decode_transactions(log).where(F.col("reason").isNull())
-         .select("topic", "partition", "offset", "key", "clientName", "amount", "transactionDateTime"))
-    return logs.distinct_records(d)
+TRANSACTION_FIELDS = ("clientName", "amount", "transactionDateTime")
+
+
+def _valid_rows(log: DataFrame) -> DataFrame:
+    """Valid transactions, with rows repeated in full. Enough for maxima and last values."""
+    return decode_transactions(log).where(F.col("reason").isNull())
+
+
+def valid_transactions(log: DataFrame, fields: tuple[str, ...] = TRANSACTION_FIELDS) -> DataFrame:
+    """Distinct valid transactions: topic, partition, offset, key and the given fields.
+
+    All columns are shuffled, so name only the fields that are used.
+    """
+    return logs.distinct_records(_valid_rows(log).select("topic", "partition", "offset", "key", *fields))
 
 
 def valid_transactions_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
@@ -140,25 +148,25 @@ def account_totals_job(spark: SparkSession, tables_dir: str, output_path: str, q
 
 def keyed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of valid transactions per key; retries count again."""
-    valid = valid_transactions(_txn_log(spark, tables_dir))
+    valid = valid_transactions(_txn_log(spark, tables_dir), fields=())
     return valid.groupBy("key").agg(F.count(F.lit(1)).alias("transactionCount"))
 
 
 def keyed_decimal_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact decimal total of valid amounts per key."""
-    valid = valid_transactions(_txn_log(spark, tables_dir))
+    valid = valid_transactions(_txn_log(spark, tables_dir), fields=("amount",))
     return valid.groupBy("key").agg(F.sum("amount").cast(J.AMOUNT_TYPE).alias("totalAmount"))
 
 
 def keyed_latest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest transaction time per key; a late arrival never lowers it."""
-    valid = valid_transactions(_txn_log(spark, tables_dir))
+    valid = _valid_rows(_txn_log(spark, tables_dir))
     return valid.groupBy("key").agg(F.max("transactionDateTime").alias("latestTransactionDateTime"))
 
 
 def keyed_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client name of each key's last valid record by arrival, null kept."""
-    valid = valid_transactions(_txn_log(spark, tables_dir))
+    valid = _valid_rows(_txn_log(spark, tables_dir))
     return valid.groupBy("key").agg(F.max_by("clientName", logs.arrival()).alias("clientName"))
 
 
@@ -336,7 +344,7 @@ def daily_totals_from(valid: DataFrame) -> DataFrame:
 
 def daily_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and day of the transaction time: count and exact total."""
-    return daily_totals_from(valid_transactions(_txn_log(spark, tables_dir)))
+    return daily_totals_from(valid_transactions(_txn_log(spark, tables_dir), fields=("amount", "transactionDateTime")))
 
 
 def accounts_with_several_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +374,7 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int
     ``percentile_approx`` keeps a bounded summary per group; its rank error is at
     most ``n / accuracy``.
     """
-    valid = valid_transactions(_txn_log(spark, tables_dir))
+    valid = valid_transactions(_txn_log(spark, tables_dir), fields=("amount", "transactionDateTime"))
     q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
     out = (valid.groupBy(F.to_date("transactionDateTime").alias("day"))
            .agg(F.count(F.lit(1)).alias("records"), q.alias("q")))
@@ -389,7 +397,7 @@ def client_account_links_from(valid: DataFrame) -> DataFrame:
 
 def client_account_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account keys belonging to one client because they share client names."""
-    return client_account_links_from(valid_transactions(_txn_log(spark, tables_dir)))
+    return client_account_links_from(_valid_rows(_txn_log(spark, tables_dir)))
 
 
 def anomaly_scores_from(valid: DataFrame, chunk_size: int = ordered.DEFAULT_CHUNK) -> DataFrame:

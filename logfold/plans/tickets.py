@@ -79,10 +79,17 @@ def resolved_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...
     return logs.distinct_records(d).drop("topic")
 
 
-def counted_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decodable, consistent sales: partition, offset, the ``keep`` log columns,
-    schema_id, movieTitle, cinema, ticketCount, seats, priceCents."""
-    return resolved_sales_from(log, reg, keep).where(records.consistent_sale())
+def counted_sales_from(log: DataFrame, reg: avro.Registry, keep: tuple[str, ...] = (),
+                       fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Decodable, consistent sales: partition, offset, the ``keep`` log columns and the
+    given fields (all by default: schema_id, movieTitle, cinema, ticketCount, seats,
+    priceCents). All columns are shuffled, so name only the fields that are used."""
+    if fields is None:
+        return resolved_sales_from(log, reg, keep).where(records.consistent_sale())
+    consistent = records.consistent_sale(F.col("sale.ticketCount"), F.col("sale.seats"))
+    d = decode_sales(log, reg, keep=keep).where(F.col("sale.reason").isNull() & consistent)
+    return logs.distinct_records(d.select(
+        "topic", "partition", "offset", *keep, *[F.col(f"sale.{f}").alias(f) for f in fields])).drop("topic")
 
 
 def counted_sales_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
@@ -92,8 +99,9 @@ def counted_sales_job(spark: SparkSession, tables_dir: str, output_path: str) ->
         .write.mode("errorifexists").parquet(output_path)
 
 
-def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep)
+def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (),
+             fields: tuple[str, ...] | None = None) -> DataFrame:
+    return counted_sales_from(_log(spark, tables_dir, SALE_LOG), registry(spark, tables_dir), keep, fields)
 
 
 def avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +225,7 @@ def ticket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_int_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total tickets per title as a 64-bit sum of 32-bit counts."""
-    return _counted(spark, tables_dir).groupBy("movieTitle").agg(
+    return _counted(spark, tables_dir, fields=("movieTitle", "ticketCount")).groupBy("movieTitle").agg(
         F.sum("ticketCount").cast("long").alias("ticketsSoldTotal"))
 
 
@@ -339,12 +347,12 @@ def hourly_from(counted: DataFrame) -> DataFrame:
 
 def hourly_ticket_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted sales and tickets per title per hour of log time."""
-    return hourly_from(_counted(spark, tables_dir, keep=("timestamp",)))
+    return hourly_from(_counted(spark, tables_dir, keep=("timestamp",), fields=("movieTitle", "ticketCount")))
 
 
 def tickets_by_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets and revenue per cinema; first-version sales fall under the empty cinema."""
-    return _counted(spark, tables_dir).groupBy("cinema").agg(
+    return _counted(spark, tables_dir, fields=("cinema", "ticketCount", "priceCents")).groupBy("cinema").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("ticketCount").cast("long").alias("tickets"),
         F.sum("priceCents").cast("long").alias("price_cents_total"))
 
@@ -384,7 +392,7 @@ def title_heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: floa
     (well inside any approximation bound) and the threshold is a scalar subquery
     over the same counts.
     """
-    counts = _counted(spark, tables_dir).groupBy("movieTitle").agg(F.count(F.lit(1)).alias("approx_sales"))
+    counts = _counted(spark, tables_dir, fields=("movieTitle",)).groupBy("movieTitle").agg(F.count(F.lit(1)).alias("approx_sales"))
     total = counts.agg(F.sum("approx_sales")).scalar()
     return counts.where(F.col("approx_sales") > total * F.lit(share))
 

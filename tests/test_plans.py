@@ -3,7 +3,7 @@
 import os
 import re
 
-from logfold.plans import accounts, tickets
+from logfold.plans import accounts, log_health, tickets
 
 
 def _plan(df) -> str:
@@ -37,3 +37,11 @@ def test_chunked_scan_reads_and_decodes_once(spark, data_root):
     assert final.count("FileScan parquet") == 1
     assert final.count("Generate inline") == 1
     assert rows and min(r.transactionCount for r in rows) == 1
+
+
+def test_jobs_shuffle_only_what_they_use(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    shuffled = [x for x in _plan(tickets.keyed_int_sum(spark, tables)).splitlines() if "Exchange hashpartitioning" in x]
+    assert shuffled and not any("seats" in x or "priceCents" in x for x in shuffled)
+    for job in (log_health.compact_changelog, log_health.latest_per_key, accounts.keyed_latest_time, accounts.keyed_last_value):
+        assert _plan(job(spark, tables)).count("Exchange hashpartitioning") == 1
