@@ -26,6 +26,7 @@ LOG_SCHEMA = T.StructType([
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
+DECODE_PARTITIONS = "logfold.decodePartitions"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -77,20 +78,15 @@ def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFra
     return df.distinct()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch scan over the cluster's cores before CPU-heavy decoding.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch scan out to ``logfold.decodePartitions`` tasks before CPU-heavy decoding.
 
-    A large log yields many input splits and is left alone. A scan with fewer
-    splits than the default parallelism (a small table written as one row group,
-    which Parquet cannot split) is redistributed round-robin first, so decoding
-    does not run in a single task. Streaming inputs are returned unchanged.
+    Set this for logs in few files that Parquet can't split, such as a small table
+    written as one row group. Unset, the scan's own splits are decoded where they
+    are read, which suits large logs. Streaming inputs are returned unchanged.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def arrival() -> Column:

@@ -4,15 +4,14 @@ from logfold.sources import logs
 from tests.helpers import write_log
 
 
-def test_spread_only_redistributes_small_scans(spark, tables_dir):
-    write_log(spark, tables_dir, "txn_log", [("k", "v", 0, i) for i in range(20)])
-    one_split = logs.read_log(spark, os.path.join(tables_dir, "txn_log.parquet"))
-    assert one_split.rdd.getNumPartitions() == 1
-    spread = logs.spread(one_split)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.offset for r in spread.collect()) == list(range(20))
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert logs.spread(many) is many
+def test_spread_follows_its_setting(spark):
+    df = spark.range(100).coalesce(1)
+    assert logs.spread(df) is df
+    spark.conf.set(logs.DECODE_PARTITIONS, "3")
+    try:
+        assert logs.spread(df).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(logs.DECODE_PARTITIONS)
 
 
 def test_distinct_records_batch_and_stream(spark, tables_dir):
