@@ -13,6 +13,11 @@ texts by document, and the recurring segments' bytes by anchor. Rows come
 sorted by anchor and are worked on in bounded gatherings. Of equal segments in
 one slice of documents only the earliest is sent on, since the others are
 known to come later; this thins out passages that very many documents share.
+
+An anchor with more than `crowd` segments is not gathered. Its windows are dealt
+one by one, each by its own content, as two hashes without a body. Equal windows
+still meet, in order of document, so the first one is the earliest and nothing
+has to wait in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +56,7 @@ class Recurrence:
     units: (bytes, offsets) -> (k-gram hashes, unit starts, unit ends, first unit of each document).
     first_ranks: segments -> (smallest rank among each window's occurrences, offsets by segment).
     within_document: an earlier place in the same document counts as an earlier occurrence.
+    crowd: the most segments of one anchor that are gathered in one task.
     """
 
     window: int
@@ -57,6 +64,7 @@ class Recurrence:
     units: Callable
     first_ranks: Callable[[Segments], tuple[np.ndarray, np.ndarray]]
     within_document: bool
+    crowd: int = 1 << 15
 
 
 def with_repeated_ranges(docs: DataFrame, how: Recurrence) -> DataFrame:
@@ -76,11 +84,11 @@ def with_repeated_ranges(docs: DataFrame, how: Recurrence) -> DataFrame:
 def _repeated_ranges(known: DataFrame, how: Recurrence) -> DataFrame:
     recurring = (known.mapInArrow(_anchors(how), "anchor bigint, doc_id bigint")
                  .repartition("anchor").sortWithinPartitions("anchor")
-                 .mapInArrow(_more_than_once, "anchor bigint, doc_id bigint")
+                 .mapInArrow(_more_than_once(how.crowd), "anchor bigint, doc_id bigint")
                  .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     segments = known.join(recurring, "doc_id").mapInArrow(
         _segments(how), "anchor bigint, doc_id bigint, lo bigint, hi bigint, lead bigint, body binary")
-    return (segments.repartition("anchor").sortWithinPartitions("anchor")
+    return (segments.repartition("anchor").sortWithinPartitions("anchor", "lead", "doc_id", "lo")
             .mapInArrow(_resolve(how), "doc_id bigint, lo bigint, hi bigint")
             .groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges")))
 
@@ -139,20 +147,43 @@ def _anchors(how: Recurrence) -> Callable:
     return run
 
 
-def _more_than_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose anchor also stands in a neighbouring row. The last row waits for the next batch."""
-    a, d, same = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    for batch in batches:
-        if not len(batch):
-            continue
-        a = np.concatenate([a, batch.column(0).to_numpy()])
-        d = np.concatenate([d, batch.column(1).to_numpy()])
-        equal = a[1:] == a[:-1]
-        same = np.concatenate([same if len(same) else [False], equal])
-        keep = np.flatnonzero(same[:-1] | equal)
-        yield _batch(anchor=a[keep], doc_id=d[keep])
-        a, d, same = a[-1:], d[-1:], same[-1:]
-    yield _batch(anchor=a[same], doc_id=d[same])
+def _more_than_once(crowd: int) -> Callable:
+    """Rows whose anchor stands in several rows. The anchor's last bit then tells whether it has more than `crowd`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, d = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        crowded = a  # the last anchor, if more than `crowd` of its rows were given out
+
+        def known(whole: int) -> pa.RecordBatch:
+            begins = np.flatnonzero(np.concatenate([[True], a[1:whole] != a[:whole - 1]])) if whole else a[:0]
+            size = np.diff(np.append(begins, whole))
+            many = (size > crowd) | np.isin(a[begins], crowded)
+            keep = np.repeat((size > 1) | many, size)
+            return _batch(anchor=(a[:whole] & ~1 | np.repeat(many, size))[keep], doc_id=d[:whole][keep])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            a, d = np.concatenate([a, batch.column(0).to_numpy()]), np.concatenate([d, batch.column(1).to_numpy()])
+            last = int(np.searchsorted(a, a[-1]))
+            many = len(a) - last > crowd or a[-1] in crowded
+            whole = len(a) if many else last  # the rows of an anchor wait until their number is known
+            yield known(whole)
+            crowded = a[-1:] if many else a[:0]
+            a, d = a[whole:], d[whole:]
+        yield known(len(a))
+    return run
+
+
+def _later(key: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray, within_document: bool) -> np.ndarray:
+    """Which rows have an earlier one with the same key and content."""
+    order = np.lexsort((place, doc, content, key))
+    new = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (content[order][1:] != content[order][:-1])])
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = doc > doc[earliest]
+    if within_document:
+        later |= place > place[earliest]
+    return later
 
 
 def _segments(how: Recurrence) -> Callable:
@@ -161,7 +192,7 @@ def _segments(how: Recurrence) -> Callable:
             grams, s, e, first = how.units(data, off)
             start, count, anchor = find_segments(grams, first, how.window, how.gram)
             marked = rows.column(rows.schema.get_field_index("anchors")).flatten().to_numpy(zero_copy_only=False)
-            use = np.flatnonzero(np.isin(grams[anchor].view(np.int64), marked))
+            use = np.flatnonzero(np.isin(grams[anchor].view(np.int64) & ~1, marked & ~1))
             start, count, anchor = start[use], count[use], anchor[use]
             if not len(use):
                 continue
@@ -169,27 +200,56 @@ def _segments(how: Recurrence) -> Callable:
             doc, last = _ids(rows)[owner], start + count + how.window - 1
             body_start, body_end = s[start], e[last - 1]
             key = grams[anchor].view(np.int64)
-            content = arrays.range_hashes(data, body_start, body_end)
-            order = np.lexsort((anchor - first[owner], doc, content, key))
-            new = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (content[order][1:] != content[order][:-1])])
-            earliest = np.empty(len(order), np.int64)
-            earliest[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-            later = doc > doc[earliest]
-            if how.within_document:
-                later |= (anchor - first[owner]) > (anchor - first[owner])[earliest]
+            later = _later(key, arrays.range_hashes(data, body_start, body_end), doc, anchor - first[owner], how.within_document)
+            crowded = ~later & np.isin(key | 1, marked[marked & 1 == 1])
             # a segment known to be later needs no comparison: its body stays empty and it is dealt anywhere
             elsewhere = arrays.mix(doc.astype(np.uint64) + start.astype(np.uint64)).view(np.int64)
-            yield _batch(anchor=np.where(later, elsewhere, key), doc_id=doc, lo=start - first[owner],
+            out = _batch(anchor=np.where(later, elsewhere, key), doc_id=doc, lo=start - first[owner],
                          hi=last - first[owner], lead=anchor - start,
-                         body=arrays.binary_array(data, body_start, np.where(later, body_start, body_end)))
+                         body=arrays.binary_array(data, body_start, np.where(later | crowded, body_start, body_end)))
+            yield out.filter(pa.array(~crowded)) if crowded.any() else out
+            if crowded.any():
+                yield from _single_windows(how, data, s, e, start[crowded], count[crowded], key[crowded], doc[crowded],
+                                           first[owner[crowded]])
     return run
 
 
+def _single_windows(how: Recurrence, data: np.ndarray, s: np.ndarray, e: np.ndarray, start: np.ndarray, count: np.ndarray,
+                    key: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The windows of crowded anchors: a null body, and in `lead` the hash of the window."""
+    at, key, doc, begin = arrays.spread(start, count), *(np.repeat(x, count) for x in (key, doc, begin))
+    content = arrays.range_hashes(data, s[at], e[at + how.window - 1])
+    later = _later(key, content, doc, at - begin, how.within_document)
+    dealt = arrays.mix(key.view(np.uint64) + arrays.mix(content)).view(np.int64)
+    send = np.flatnonzero(~later)
+    yield _batch(anchor=dealt[send], doc_id=doc[send], lo=(at - begin)[send], hi=(at - begin)[send] + how.window,
+                 lead=content[send].view(np.int64), body=pa.nulls(len(send), pa.binary()))
+    known = np.flatnonzero(later)
+    if len(known):
+        begins, ends = _runs(begin[known], at[known])
+        lo, hi = known[begins], known[ends]
+        yield _batch(anchor=dealt[lo], doc_id=doc[lo], lo=(at - begin)[lo], hi=(at - begin)[hi] + how.window,
+                     lead=np.zeros(len(lo), np.int64), body=pa.array([b""] * len(lo), pa.binary()))
+
+
+def _runs(owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive places of one owner."""
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(at) != 1)]))
+    return begins, np.append(begins[1:], len(at)) - 1
+
+
 def _resolve(how: Recurrence) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
+        earliest = np.zeros((4, 0), np.int64)
         for batch in batches:
-            waiting.append(batch)
+            single = batch.column(5).is_null()
+            if single.true_count:
+                found, earliest = _later_windows(batch.filter(single), earliest, how.within_document)
+                yield found
+                batch = batch.filter(pc.invert(single))
+            if len(batch):
+                waiting.append(batch)
             if sum(b.nbytes for b in waiting) < GATHER_BYTES:
                 continue
             rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
@@ -203,6 +263,21 @@ def _resolve(how: Recurrence) -> Callable:
     return run
 
 
+def _later_windows(rows: pa.RecordBatch, earliest: np.ndarray, within_document: bool) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Single windows that an earlier row equals. earliest: anchor, lead, doc_id and lo of the last window's first row."""
+    anchor, doc, lo, hi, lead = (rows.column(i).to_numpy() for i in range(5))
+    ahead = earliest.shape[1]
+    key, content, docs, places = np.concatenate([earliest, [anchor, lead, doc, lo]], axis=1)
+    new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
+    head = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    later = docs > docs[head]
+    if within_document:
+        later |= places > places[head]
+    later, last = later[ahead:], head[-1:]
+    return (_batch(doc_id=doc[later], lo=lo[later], hi=hi[later]),
+            np.stack([key[last], content[last], docs[last], places[last]]))
+
+
 def _first_occurrences(rows: pa.RecordBatch, how: Recurrence) -> Iterator[pa.RecordBatch]:
     anchor, doc, lo, hi, lead = (rows.column(i).to_numpy() for i in range(5))
     data, off = arrays.column_bytes(rows.column(5))
@@ -233,6 +308,5 @@ def _first_occurrences(rows: pa.RecordBatch, how: Recurrence) -> Iterator[pa.Rec
     if not len(hit):
         return
     owner, at = owner[hit], (lo[owner] + place_in - by_segment[segment[owner]])[hit]
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(at) != 1)]))
-    ends = np.append(begins[1:], len(hit)) - 1
+    begins, ends = _runs(owner, at)
     yield _batch(doc_id=doc[owner[begins]], lo=at[begins], hi=at[ends] + how.window)

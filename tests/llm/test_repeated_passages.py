@@ -2,11 +2,14 @@
 
 import random
 import re
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from logfold.llm.substring_dedup import remove_repeated_passages
-from logfold.llm.suffix_dedup import remove_repeated_bytes
+from logfold.llm import recurrence
+from logfold.llm.substring_dedup import WORD_WINDOWS, _kept_words, remove_repeated_passages
+from logfold.llm.suffix_dedup import BYTE_WINDOWS, _kept_bytes, remove_repeated_bytes
 
 
 def corpus(seed):
@@ -67,6 +70,27 @@ def test_bytes_equal_brute_force(documents, seed):
     assert sum(x[1] for x in got.values()) > 100
 
 
+@pytest.mark.parametrize("how", [WORD_WINDOWS, BYTE_WINDOWS])
+def test_passage_that_most_documents_share(documents, how):
+    """However many documents hold a passage, no index holds more than `crowd` segments of one anchor."""
+    crowd, first_ranks = 20, how.first_ranks
+
+    def bounded(found):
+        assert np.unique(found.anchor, return_counts=True)[1].max() <= crowd
+        return first_ranks(found)
+    r = random.Random(4)
+    own = lambda: " ".join(str(r.randrange(100 if r.random() < .5 else 3)) for _ in range(r.randint(0, 40)))
+    passage = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, f"{own()} {passage} {own()}") for i in r.sample(range(1000), 150)]
+    ranges = recurrence.with_repeated_ranges(documents(rows).repartition(5), replace(how, crowd=crowd, first_ranks=bounded))
+    if how is WORD_WINDOWS:
+        out = ranges.mapInArrow(_kept_words, "doc_id bigint, n_words bigint, n_removed bigint, kept string").collect()
+        assert {x.doc_id: (x.n_words, x.n_removed, x.kept) for x in out} == brute_words(rows)
+    else:
+        out = ranges.mapInArrow(_kept_bytes, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").collect()
+        assert {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept)) for x in out} == brute_bytes(rows)
+
+
 def test_odd_rows(documents):
     text = " ".join(str(i) for i in range(80))
     rows = [(None, text), (None, text), (5, text), (5, text), (9, text)]
