@@ -264,6 +264,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that a near duplicate with a smaller doc_id stands for. Null doc_ids stay."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id, or any if none has a doc_id.
+
+    Rows with equal doc_id and text are one document, of which one row stays.
+    Texts without words are near duplicates of nothing.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    key = F.xxhash64(doc_id, "text")  # tells rows apart that share a doc_id or have none
+    repeated = docs.groupBy(key.alias("key")).count().where("count > 1").select("key").checkpoint()
+    if not repeated.isEmpty():
+        again = key == repeated["key"]
+        docs = docs.join(repeated, again, "left_anti").unionByName(
+            docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])).checkpoint()
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    first = (docs.select(key.alias("key"), doc_id.alias("doc_id")).join(groups, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select(F.col("first.key").alias("key")))
+    return docs.join(first, key == first["key"], "left_semi")

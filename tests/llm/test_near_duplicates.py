@@ -61,10 +61,18 @@ def test_odd_rows(documents):
     assert sorted((x.doc_id or 0, x.component_id) for x in near_duplicate_groups(docs).collect()) == [
         (0, None), (4, 4), (4, 4), (7, 7), (8, 8), (9, 4)]
     kept = keep_one_each(docs)
-    assert kept.columns == docs.columns and sorted(x.doc_id or 0 for x in kept.collect()) == [0, 4, 4, 7, 8]
+    assert kept.columns == docs.columns and sorted(x.doc_id or 0 for x in kept.collect()) == [4, 7, 8]
     assert near_duplicate_groups(documents([])).collect() == []
 
 
+def test_one_row_of_each_group_stays(documents):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, long), (None, long), (None, long + " end"), (5, "another text"), (5, "another text"), (5, "not the same text"), (3, "another text")]
+    docs = documents(rows + rows).selectExpr("*", "1 as key")
+    assert sorted((x.doc_id or 0, x.text[:11]) for x in keep_one_each(docs).collect()) == [
+        (0, long[:11]), (3, "another tex"), (5, "not the sam")]
+
+
 def test_histograms_differ_by_no_more_than_the_sets():
     r = np.random.default_rng(5)
     for size in (1, 30, 3000, 200000):
