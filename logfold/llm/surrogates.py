@@ -1,7 +1,8 @@
 """Replace personal data with surrogates of the same kind and format.
 
 Detected entities are e-mail addresses, IPv4 addresses, payment card and phone
-numbers, cloud access keys, and names after a title. Each distinct entity gets
+numbers, cloud access keys, tokens assigned to a name like `token` or `api_key`,
+and names after a title. Each distinct entity gets
 one surrogate, drawn from a keyed hash: a card number stays valid under its
 check digit, a phone number keeps its country code and layout, a name keeps the
 gender of its title and its script. The same entity has the same surrogate in
@@ -21,16 +22,21 @@ from pyspark.sql import functions as F
 
 FEMALE = "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|Г-жа|Госпожа"
 MALE = "Mr|Monsieur|Herr|Sr|Señor|Г-н|Господин"
+_INITIALS = r"(?:\p{Lu}(?:\. ?| )){0,4}+"
+_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: In order of precedence; each pattern also fits its whole entity alone.
+#: In order of precedence; each pattern but the last also fits its whole entity alone.
 KINDS = {
     # starting only where letters or digits start keeps the search linear in long runs without spaces
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\d{7,12}|\d{1,2}(?:[ .-]\d{2}){3,4})|0\d(?:[ .-]\d{2}){4}"
+             r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w)",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "name": rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+",
+    "name": rf"\b(?:{FEMALE}|{MALE})\.? {_INITIALS}{_WORD}(?: {_INITIALS}(?!(?:{FEMALE}|{MALE})\.? ){_WORD}){{0,6}}",
+    # the length is tested first, so that few places look back for what the token is assigned to
+    "token": r"(?<![\w/+-])(?=[\w/+-]{20})(?=[A-Za-z_/+-]*+\d)(?<=(?i:token|secret|password|key)[\"']? ?[=:] ?[\"']?)[\w/+-]++=*+",
 }
 ENTITY = "|".join(KINDS.values())
 LATIN = ("ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "wi", "yo", "ka", "le")
@@ -43,9 +49,11 @@ def _is(kind: str) -> Column:
 
 def _describe(value: Column) -> tuple[Column, Column]:
     """The kind of an entity, and how it is written without layout."""
-    kind = reduce(lambda rest, k: F.when(value.rlike(f"^(?:{KINDS[k]})$"), k).otherwise(rest), reversed(KINDS), F.lit(None))
+    kind = reduce(lambda rest, k: F.when(value.rlike(f"^(?:{KINDS[k]})$"), k).otherwise(rest), reversed([k for k in KINDS if k != "token"]), F.lit("token"))
     digits = F.regexp_replace(value, r"\D", "")
-    return kind, F.when(kind.isin("card", "phone"), digits).when(kind == "email", F.lower(value)).otherwise(value)
+    name = F.regexp_replace(F.regexp_replace(value, r"\.", " "), " +", " ")
+    return kind, (F.when(kind.isin("card", "phone"), digits).when(kind == "email", F.lower(value))
+                  .when(kind == "name", name).otherwise(value))
 
 
 def _draw(secret: str) -> Column:
@@ -66,23 +74,34 @@ def _draw(secret: str) -> Column:
     check = (10 - F.aggregate(weighed, F.lit(0), lambda a, x: a + x) % 10) % 10
 
     octets = F.concat_ws(".", (number(F.lit(0)) % 223 + 1).cast("string"), *(number(F.lit(i)).cast("string") for i in (1, 2, 3)))
-    syllable = lambda names: F.array_join(F.transform(F.sequence(F.lit(0), F.col("draw") + 2), lambda i: F.get(
-        F.array(*map(F.lit, names)), number(i) % len(names))), "")
+    pick = lambda names, i: F.get(F.array(*map(F.lit, names)), number(i) % len(names))
+    syllable = lambda names: F.array_join(F.transform(F.sequence(F.lit(0), F.col("draw") + 2), lambda i: pick(names, i)), "")
+    # what stands before the last name: an initial for an initial, a word for a word
+    other = lambda names, i: F.initcap(F.concat(pick(names, 2 * i + 20), pick(names, 2 * i + 21)))
+    before = lambda names: F.array_join(F.transform(
+        F.expr("slice(split(plain, ' '), 2, size(split(plain, ' ')) - 2)"),
+        lambda word, i: F.concat(F.when(F.length(word) == 1, F.left(other(names, i), F.lit(1))).otherwise(other(names, i)), F.lit(" "))), "")
     title = F.regexp_extract("plain", r"^\S+ ", 0)
-    female, cyrillic = F.col("plain").rlike(f"^(?:{FEMALE})"), F.regexp_extract("plain", r" (\S+)", 1).rlike(r"\p{IsCyrillic}")
+    female, cyrillic = F.col("plain").rlike(f"^(?:{FEMALE})"), F.regexp_extract("plain", r" (.+)", 1).rlike(r"\p{IsCyrillic}")
     name = F.when(cyrillic, F.concat(syllable(CYRILLIC), F.when(female, "кова").otherwise("ков"))).otherwise(
         F.concat(syllable(LATIN), F.when(female, "na").otherwise("no")))
+    given = F.when(cyrillic, before(CYRILLIC)).otherwise(before(LATIN))
+    token = F.when(F.col("plain").rlike("^[0-9a-f]+$"), F.rpad(stream, F.length("plain"), stream)).otherwise(shape(F.col("plain")))
     return (F.when(_is("email"), F.concat(shape(F.substring_index("plain", "@", 1)), F.lit("@"), letter(number(F.lit(60)), "a"),
                                           letter(number(F.lit(61)), "a"), F.lit(".example.org")))
             .when(_is("address"), octets).when(_is("card"), F.concat(card, check.cast("string")))
-            .when(_is("phone"), tail(1)).when(_is("key"), tail(4)).otherwise(F.concat(title, F.initcap(name))))
+            .when(_is("phone"), tail(1)).when(_is("key"), tail(4)).when(_is("token"), token)
+            .otherwise(F.concat(title, given, F.initcap(name))))
 
 
 def _written_like(value: Column, surrogate: Column) -> Column:
-    """The surrogate in the layout of `value`: digits take their places, capitals stay capitals."""
+    """The surrogate in the layout of `value`: digits take their places, capitals stay capitals, titles and initials keep their dots."""
     place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", ""))
     laid = F.transform(F.split(value, ""), lambda x, i: F.when(x.rlike("[0-9]"), F.substring(surrogate, place(i), F.lit(1))).otherwise(x))
+    name = F.regexp_extract(surrogate, r"^\S+ (.*)$", 1)
+    name = F.when(value.rlike(r" .*\."), F.regexp_replace(name, r"(?<!\p{L})(\p{L}) ", "$1. ")).otherwise(name)
     return (F.when(F.col("kind").isin("card", "phone"), F.array_join(laid, ""))
+            .when(_is("name"), F.concat(F.regexp_extract(value, r"^\S+ ", 0), name))
             .when(_is("email") & (value == F.upper(value)), F.upper(surrogate)).otherwise(surrogate))
 
 
