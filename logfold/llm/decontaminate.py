@@ -86,8 +86,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     strings, each once).
 
     A null or empty text has no words and is never hit; an item without words or
-    without an item_id hits nothing. Rows that share a doc_id, null included, are
-    reported as one with the hits of all. Other columns are not read. No
+    without an item_id hits nothing. Each row of the documents gives one row,
+    also if it shares its doc_id or has none. Other columns are not read. No
     documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -102,17 +102,18 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     candidates = texts.mapInArrow(_winnow(sizes or [WINDOW], bitmap, "doc_id"),
                                   f"doc_id bigint, n_words bigint, windows {_WINDOWS}")
     # documents without a candidate get a key of their own, so that they aren't all dealt to one task
-    rows = candidates.select("doc_id", "n_words", F.inline_outer("windows")).withColumn(
-        "fingerprint", F.coalesce("fingerprint", F.xxhash64("doc_id")))
+    rows = (candidates.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "n_words", F.inline_outer("windows"))
+            .withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64("row"))))
     hits = rows.join(windows, ["fingerprint", "size", "words"], "left")
     span = F.when(F.col("items").isNotNull(), F.sequence("at", F.col("at") + F.col("size") - 1))
-    return (hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_list(span).alias("hit"),
+    return (hits.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.collect_list(span).alias("hit"),
                                        F.collect_list("items").alias("items"))
             .select("doc_id", "n_words", F.size(F.array_distinct(F.flatten("hit"))).cast("bigint").alias("n_hit"),
                     F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark. Rows with a null doc_id stay."""
-    hit = benchmark_overlap(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that share no window with the benchmark, whatever their doc_id is."""
+    content = F.xxhash64("text")  # equal texts have equal hits
+    hit = benchmark_overlap(docs.select(content.alias("doc_id"), "text"), benchmark).where(F.col("n_hit") > 0).select(F.col("doc_id").alias("content"))
+    return docs.join(hit, content == hit["content"], "left_anti")

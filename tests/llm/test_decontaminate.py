@@ -48,6 +48,14 @@ def test_equals_brute_force(spark, documents):
     assert sum(x[1] > 0 for x in got.values()) > 20
 
 
+def test_rows_without_or_with_equal_doc_ids(spark, documents):
+    bench = spark.createDataFrame([(1, "two three")], "item_id int, text string")
+    docs = documents([(None, "one two three"), (None, "one"), (None, "two three"), (4, "two three"), (4, "four")]).selectExpr("*", "1 as content")
+    got = sorted((x.doc_id or 0, x.n_words, x.n_hit) for x in benchmark_overlap(docs, bench).collect())
+    assert got == [(0, 1, 0), (0, 2, 2), (0, 3, 2), (4, 1, 0), (4, 2, 2)]
+    assert sorted(x.text for x in drop_contaminated(docs, bench).collect()) == ["four", "one"]
+
+
 def test_odd_rows(spark, documents):
     empty = spark.createDataFrame([], "item_id int, text string")
     docs = documents([(1, "one two"), (2, None), (None, "one")]).selectExpr("*", "1 as items", "2 as fingerprint")
