@@ -22,6 +22,7 @@ from logfold.llm import (
     surrogates,
     token_counts,
     token_file,
+    whitening,
 )
 from logfold.sources.tables import read_table
 
@@ -89,3 +90,9 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data."""
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_SECRET", "surrogates"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the 16 directions of most variance, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("bigint"))
