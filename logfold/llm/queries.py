@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logfold.llm import (
     decontaminate,
+    language_id,
     line_dedup,
     mixture,
     near_duplicates,
@@ -96,3 +97,11 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's coordinates along the 16 directions of most variance, scaled to variance 1."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
         "deviation", F.col("deviation").try_cast("bigint"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents; `held_out` marks the others."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.learn(docs.where(~held_out))
+    return language_id.name_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
