@@ -217,11 +217,12 @@ def learn(docs: DataFrame) -> Model | None:
     learned. None if there is nothing to learn from.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
-    count = labelled.groupBy("lang").count()
+    count = labelled.groupBy("lang").count().checkpoint()
     languages = count.count()
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
     start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
-    sample = (labelled.join(count, "lang").where(draw * F.col("count") < SAMPLE * (1 << 40))
+    # the languages are sent to the texts: the model has a column for each of them too
+    sample = (labelled.join(F.broadcast(count), "lang").where(draw * F.col("count") < SAMPLE * (1 << 40))
               .select("lang", F.substring("text", start, F.lit(PASSAGE)).alias("text"), draw.alias("draw"))
               .orderBy("draw", "lang", "text").limit(2 * SAMPLE * languages))  # holds even if one row is repeated without end
     return fit([(x.lang, x.text) for x in sample.collect()])
