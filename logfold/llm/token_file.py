@@ -12,9 +12,9 @@ repeats lost tasks and commits only whole ones.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ from logfold.session import new_work_dir
 
 BLOCK_TOKENS = 1 << 20
 SLICE_BYTES = 1 << 19  # of text encoded at once; more takes more memory and saves no time
-KNOWN_PIECES = 1 << 22
+KNOWN_PIECES = 1 << 19  # about 60 bytes each
+ENCODED_AT_ONCE = 1 << 11  # pieces; the tokenizer's own objects are much larger than the ids
 BLOCKS = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
 # byte lengths of the four values that a control byte stands for
@@ -63,6 +64,7 @@ class PieceEncoder:
     """Encodes many texts at once and remembers the ids of each distinct piece between two splits."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
@@ -87,11 +89,12 @@ class PieceEncoder:
         return self.ids[arrays.spread(self.off[place], size)], arrays.offsets(size)[np.searchsorted(start, off)]
 
     def _learn(self, keys: np.ndarray, at: np.ndarray, texts: list[str]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [np.array(x.ids, "<u4") for i in range(0, len(texts), ENCODED_AT_ONCE)
+               for x in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
         self.keys = np.insert(self.keys, at, keys)
         self.places = np.insert(self.places, at, len(self.off) - 1 + np.arange(len(keys)))
         self.off = np.append(self.off, self.off[-1] + np.cumsum([len(x) for x in ids]))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4"))
+        self.ids = np.concatenate([self.ids, *ids])
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -143,6 +146,7 @@ def _encode(tokenizer: str, end_id: int) -> Callable:
                 waiting, number, size = [], number + 1, 0
         if waiting:
             yield block()
+        encoder.forget()  # an idle worker keeps only the tokenizer
     return run
 
 
