@@ -48,15 +48,15 @@ def _with_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> D
     return rows.join(other, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def solve_duals(groups: DataFrame, sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+def solve_duals(groups: DataFrame, sources: DataFrame, most: int = MOST_COPIES, steps: int = STEPS) -> DataFrame:
     """The dual of each source, so that its documents' rates meet its target.
 
-    groups: source, leaning and size (of all documents with that leaning).
+    groups: source, leaning and size (of all documents with that leaning). Fails
+    if the targets aren't met after `steps` steps.
     """
-    # the solution without leanings is a close start
-    start = F.when(F.col("target") > 0, F.log(F.col("target") / F.col("source_size"))).otherwise(-700.0)
+    start = F.when(F.col("target") > 0, 0.0).otherwise(-700.0)  # take each document once, or none
     duals = sources.select("source", "target", start.alias("dual")).checkpoint()
-    for _ in range(STEPS):
+    for _ in range(steps):
         rate = F.exp(F.col("dual") + F.col("leaning"))
         sums = (_with_source(groups, duals).groupBy("source", "target", "dual")
                 .agg(F.sum(F.col("size") * F.least(rate, F.lit(float(most)))).alias("taken"),
@@ -67,16 +67,18 @@ def solve_duals(groups: DataFrame, sources: DataFrame, most: int = MOST_COPIES)
         duals = sums.select("source", "target", F.when(settled, F.col("dual")).otherwise(F.col("dual") + step).alias("dual"),
                             settled.alias("settled")).checkpoint()
         if duals.where(~F.col("settled")).isEmpty():
-            break
-    return duals.select("source", "dual")
+            return duals.select("source", "dual")
+    raise RuntimeError(f"the sources' rates don't meet their targets after {steps} steps")
 
 
-def mix_sources(docs: DataFrame, weigh=alternating_weights, leaning: Column | None = None, most: int = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, weigh=alternating_weights, leaning: Column | None = None, most: int = MOST_COPIES,
+                row: Column | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     weigh: adds `weight` to a table of sources. leaning: log preference of a
-    document within its source, 0 by default. Returns doc_id, source, size
-    (words), source_size, target, copies and taken (size times copies).
+    document within its source, 0 by default. row: a whole number that tells rows
+    apart, by default one made here. Returns row, doc_id, source, size (words),
+    source_size, target, copies and taken (size times copies).
 
     Each rate is rounded down or up: up for the documents first in a fixed hashed
     order until the source's words meet its target, then for one more whose size
@@ -87,8 +89,8 @@ def mix_sources(docs: DataFrame, weigh=alternating_weights, leaning: Column | No
     judged one by one. Other columns are not read. No rows give no rows.
     """
     sized = docs.select(F.col("doc_id").cast("bigint"), "source", (F.lit(0.0) if leaning is None else leaning).alias("leaning"),
-                        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size")
-                        ).checkpoint()
+                        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
+                        (F.monotonically_increasing_id() if row is None else row).alias("row")).checkpoint()
     groups = sized.groupBy("source", "leaning").agg(F.sum("size").alias("size")).checkpoint()
     sources = targets(weigh(groups.groupBy("source").agg(F.sum("size").alias("source_size"))), most).checkpoint()
     duals = solve_duals(groups, sources, most)
@@ -97,12 +99,12 @@ def mix_sources(docs: DataFrame, weigh=alternating_weights, leaning: Column | No
     # nearly whole rates are whole: the duals meet their targets only within the tolerance
     rate = F.round(F.least(F.exp(F.col("dual") + F.col("leaning")), F.lit(float(most))), 6)
     chance = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    rated = (_with_source(sized, known).select("doc_id", "source", "size", "source_size", "target", rate.alias("rate"))
+    rated = (_with_source(sized, known).select("row", "doc_id", "source", "size", "source_size", "target", rate.alias("rate"))
              .withColumn("whole", F.floor("rate").cast("bigint"))
              .withColumn("turn", F.when(F.col("rate") > F.col("whole"), chance / (F.col("rate") - F.col("whole"))))
              .withColumn("bucket", F.least(F.floor(F.col("turn") * (BUCKETS // 2)), F.lit(BUCKETS)).cast("int")))
     copied = _round_up(rated)
-    return copied.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return copied.select("row", "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def _round_up(rated: DataFrame) -> DataFrame:
@@ -126,15 +128,19 @@ def _round_up(rated: DataFrame) -> DataFrame:
         (F.max("target") - F.sum(F.col("size") * (F.col("whole") + F.col("up").cast("int")))).alias("left"))
     misfit = F.abs(F.col("size") - F.col("left"))
     filler = (_with_source(rounded, left).where(~F.col("up") & F.col("turn").isNotNull() & (misfit < F.col("left")))
-              .groupBy("source").agg(F.min(F.struct(misfit.alias("misfit"), "turn", "doc_id")).alias("filler")))
-    fits = F.coalesce((F.col("turn") == F.col("filler.turn")) & F.col("doc_id").eqNullSafe(F.col("filler.doc_id")), F.lit(False))
+              .groupBy("source").agg(F.min(F.struct(misfit.alias("misfit"), "turn", "doc_id", "row")).alias("filler")))
+    fits = F.coalesce(F.col("row") == F.col("filler.row"), F.lit(False))
     return _with_source(rounded, filler, "left").withColumn(
         "copies", (F.col("whole") + (F.col("up") | fits).cast("int")))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: each as many times as it has copies."""
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).where("_copies > 0")
-            .select(*(docs[c] for c in docs.columns), times.alias("_copy")).drop("_copy"))
+def repeat_documents(docs: DataFrame, **mix) -> DataFrame:
+    """The documents as the mix takes them: each row as many times as it has copies.
+
+    mix: settings of `mix_sources`. Rows with a null or shared doc_id have copies of
+    their own.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    copies = mix_sources(numbered, row=F.col("_row"), **mix).where("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    return (numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))

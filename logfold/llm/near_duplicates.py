@@ -6,25 +6,31 @@ frequent n-grams last, so prefixes consist of rare ones. Documents meet at the
 prefix tokens they share under it; a pair must then share prefix tokens under
 two more orders before its whole sets are compared.
 
+How frequent an n-gram is comes from counts over all documents, in a table of
+fixed size that n-grams share.
+
 Only components are wanted, so not every pair of a large group is made. At each
-token all documents are first compared with one of them. Pairs that still lie
-in different components at some shared token follow; a pair within a component
-could add nothing.
+token all documents are first compared with one of them, then with a few others
+in an order that differs from token to token. Pairs that still lie in different
+components at some shared token follow; a pair within a component could add
+nothing.
 
 Documents with equal sets are one node from the start. Each node has a small
-histogram of its tokens. Histograms can't differ by more than the sets do, so
-they rule out most pairs that aren't similar before any text is sent. A node's
-text is then sent once for each comparison, and once for every few comparisons
-if many others are compared with it.
+histogram of its tokens, and short marks of its prefix tokens under the other
+two orders. Histograms can't differ by more than the sets do, so both rule out
+most pairs that aren't similar before any text is sent. A node's text is then
+sent once for each comparison, and once for every few comparisons if many others
+are compared with it.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.llm import arrays
@@ -32,10 +38,14 @@ from logfold.operators.graph import component_labels
 
 WORDS = 5
 PERCENT = 80
-FREQUENT = 1 << 18
+COUNTERS = 1 << 18
+ADDED = 16
 GROUPS = 16
 BINS = 256
+PROFILE = ("n", "bins", "second", "third")
 SMALL = 1 << 20
+NEIGHBOURS = 2
+MEETING = ["token", "n", "node", "left", "centre_n", "centre", "centre_left"]
 MORE_ORDERS = (0x51ED270B27D4EB4F, 0x2545F4914F6CDD1D)
 
 
@@ -82,65 +92,96 @@ def _column(rows: pa.RecordBatch, name: str) -> pa.Array:
     return rows.column(rows.schema.get_field_index(name))
 
 
+def _prefix_marks(grams: np.ndarray, first: np.ndarray, order: int) -> list[bytes]:
+    """For each set, its first tokens under the order that `order` stands for, as 16-bit marks."""
+    key = arrays.mix(grams ^ np.uint64(order))
+    n = np.diff(first)
+    sorted_keys = key[np.lexsort((key, np.repeat(np.arange(len(n)), n)))]
+    off = arrays.offsets(np.where(n > 0, prefix_size(n), 0))
+    marks = sorted_keys[arrays.spread(first[:-1], np.diff(off))].astype("<u2")  # the low bits, which say nothing of the place
+    return [marks[x:y].tobytes() for x, y in zip(off[:-1], off[1:], strict=True)]
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one for each n-gram that a slice of documents holds more than once."""
+    """A row for each document, and one for the task with its counts of n-grams."""
+    names, none = ["doc_id", "node", "n", "bins", "second", "third", "counts"], lambda t: pa.nulls(1, t)
+    counts = np.zeros(COUNTERS, np.int64)
     for rows, data, off in arrays.text_slices(batches):
         grams, first = shingle_sets(data, off)
-        token, count = np.unique(grams, return_counts=True)
-        token, count = token[count > 1], count[count > 1]
-        none = lambda n: pa.nulls(n, pa.int64())
-        bins = pa.array([row.tobytes() for row in histograms(grams, first)], pa.binary())
+        counts += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([
-            pa.concat_arrays([_column(rows, "doc_id"), none(len(token))]),
-            pa.concat_arrays([pa.array(_node_ids(grams, first)), none(len(token))]),
-            pa.concat_arrays([none(len(rows)), pa.array(token.view(np.int64))]),
-            pa.array(np.concatenate([np.diff(first), count])),
-            pa.concat_arrays([bins, pa.nulls(len(token), pa.binary())])], names=["doc_id", "node", "token", "n", "bins"])
+            _column(rows, "doc_id"), pa.array(_node_ids(grams, first)), pa.array(np.diff(first)),
+            pa.array([row.tobytes() for row in histograms(grams, first)], pa.binary()),
+            *(pa.array(_prefix_marks(grams, first, x), pa.binary()) for x in MORE_ORDERS), pa.nulls(len(rows), pa.binary())], names=names)
+    yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int64()), none(pa.int64()), *(none(pa.binary()) for _ in range(3)),
+                                      pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())], names=names)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for counts in batch.column(0):
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], names=["counts"])
 
 
-def _prefixes(frequent: np.ndarray) -> Callable:
-    """frequent: tokens that come last, in ascending order of their hashes, with their places in the order."""
+def _ngram_counts(counts: DataFrame) -> np.ndarray:
+    """The tasks' counts added up, a few tasks at a time."""
+    while (tasks := counts.rdd.getNumPartitions()) > ADDED:
+        counts = counts.coalesce(-(-tasks // ADDED)).mapInArrow(_added, "counts binary").checkpoint()
+    return sum((np.frombuffer(zlib.decompress(x.counts), np.int64) for x in counts.toLocalIterator()), np.zeros(COUNTERS, np.int64))
+
+
+def _prefixes(counts: np.ndarray) -> Callable:
+    """Each set's first tokens in the order of `counts`, with rare ones first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = frequent[0], frequent[1]
         for _, data, off in arrays.text_slices(batches):
             grams, first = shingle_sets(data, off)
             node, n = _node_ids(grams, first), np.diff(first)
             once = np.zeros(len(n), bool)  # equal sets of a slice send their tokens once
             once[np.unique(node, return_index=True)[1]] = True
             owner = np.repeat(np.arange(len(n)), n)
-            key = arrays.mix(grams) >> np.uint64(1)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                key = np.where(known[at] == grams, np.uint64(1 << 63) + place[at], key)
-            order = np.lexsort((key, owner))
-            use = order[arrays.spread(first[:-1], np.where(once & (n > 0), prefix_size(n), 0))]
-            yield pa.RecordBatch.from_arrays([pa.array(grams[use].view(np.int64)), pa.array(n[owner[use]]),
-                                              pa.array(node[owner[use]])], names=["token", "n", "node"])
+            order = np.lexsort((arrays.mix(grams), counts[(grams % np.uint64(COUNTERS)).astype(np.int64)], owner))
+            place = arrays.spread(first[:-1], np.where(once & (n > 0), prefix_size(n), 0))
+            use = order[place]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[use].view(np.int64)), pa.array(n[owner[use]]), pa.array(node[owner[use]]),
+                                              pa.array(n[owner[use]] - place + first[owner[use]])], names=["token", "n", "node", "left"])
     return run
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of tokens that several nodes have, with the token's first node. Rows come sorted by token, n and node."""
-    last: tuple | None = None  # token, node, first node, its n, and whether the first node was given out
+    last: list | None = None  # the latest row, and what its token's first row has
     for batch in batches:
         if not len(batch):
             continue
-        token, n, node = (batch.column(i).to_numpy() for i in range(3))
-        before = np.concatenate([[last[0] if last else ~token[0]], token[:-1]])
+        rows = [batch.column(i).to_numpy() for i in range(4)]  # token, n, node, left
+        token, node = rows[0], rows[2]
+        before = np.concatenate([[last[0][0] if last else ~token[0]], token[:-1]])
         new = token != before
         start = np.maximum.accumulate(np.where(new, np.arange(len(token)), -1))
-        centre, centre_n = node[start], n[start]
-        if start[0] < 0:
-            centre, centre_n = np.where(start < 0, last[2], centre), np.where(start < 0, last[3], centre_n)
-        other = np.flatnonzero((node != centre) & (new | (node != np.concatenate([[last[1] if last else 0], node[:-1]]))))
-        yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (token, n, node, centre_n, centre)],
-                                         names=["token", "n", "node", "centre_n", "centre"])
-        last = (token[-1], node[-1], centre[-1], centre_n[-1])
+        centre = [np.where(start < 0, last[1][i] if last else 0, rows[i][start]) for i in (1, 2, 3)]
+        other = np.flatnonzero((node != centre[1]) & (new | (node != np.concatenate([[last[0][2] if last else 0], node[:-1]]))))
+        yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (*rows, *centre)], names=MEETING)
+        last = [[x[-1] for x in rows], [None, *(x[-1] for x in centre)]]
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a few consecutive nodes of a token that are in different components. Rows come sorted by token."""
+    for batch in batches:
+        token, node, label = (batch.column(i).to_numpy() for i in range(3))
+        for ahead in range(1, NEIGHBOURS + 1):
+            i = np.flatnonzero((token[ahead:] == token[:-ahead]) & (label[ahead:] != label[:-ahead]))
+            pair = np.sort(np.stack([node[i], node[i + ahead]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
 
 
 def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose histograms allow them to be similar. Rows come in the order of `_side_by_side`."""
-    n, bins = np.zeros(1, np.int64), np.zeros((1, BINS), np.int16)  # the latest own row goes ahead of each batch
+    """Pairs that may be similar by their histograms and share first tokens under both other orders.
+
+    Rows come in the order of `_side_by_side`.
+    """
+    n, bins, whole_marks = np.zeros(1, np.int64), np.zeros((1, BINS), np.int16), [b"", b""]  # the latest own row goes ahead of each batch
     for rows in batches:
         if not len(rows):
             continue
@@ -150,14 +191,18 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         bins = np.concatenate([bins, new.astype(np.int16)])
         whole = np.maximum.accumulate(np.where(own, np.arange(len(own)), 0))
         apart = np.abs(bins - bins[whole]).sum(axis=1, dtype=np.int64)  # at most the tokens that only one set has
-        near = pa.array((~own & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + n[whole])))[1:])
-        yield rows.select(["a", "b"]).filter(near)
-        n, bins = n[whole[-1:]], bins[whole[-1:]]
+        near = ~own & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + n[whole]))
+        marks = [_column(rows, x) for x in ("second", "third")]
+        at = lambda i: whole_marks if i == 0 else [x[i - 1].as_py() for x in marks]
+        for i in np.flatnonzero(near):
+            near[i] = all(np.isin(np.frombuffer(x, "<u2"), np.frombuffer(y, "<u2")).any() for x, y in zip(at(i), at(whole[i]), strict=True))
+        yield rows.select(["a", "b"]).filter(pa.array(near[1:]))
+        n, bins, whole_marks = n[whole[-1:]], bins[whole[-1:]], at(whole[-1])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that are similar. Rows come in the order of `_side_by_side`."""
-    a, whole, prefixes = None, None, []
+    a, whole = None, None
     for rows, data, off in arrays.text_slices(batches):
         grams, first = shingle_sets(data, off)
         left, right = _column(rows, "a").to_numpy(), _column(rows, "b")
@@ -167,23 +212,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = grams[first[i]:first[i + 1]]
             if own[i]:
                 a, whole = left[i], tokens
-                prefixes = [_prefix(tokens, x) for x in MORE_ORDERS]
                 continue
             if a != left[i]:
                 raise ValueError("a document's text is missing among its comparisons")
-            if all(np.isin(_prefix(tokens, x), y).any() for x, y in zip(MORE_ORDERS, prefixes, strict=True)):
-                both = len(np.intersect1d(whole, tokens, assume_unique=True))
-                if 100 * both >= PERCENT * (len(whole) + len(tokens) - both):
-                    similar.append(i)
+            both = len(np.intersect1d(whole, tokens, assume_unique=True))
+            if 100 * both >= PERCENT * (len(whole) + len(tokens) - both):
+                similar.append(i)
         yield pa.RecordBatch.from_arrays([pa.array(left[similar]), pa.array(right[similar])], names=["a", "b"])
 
 
-def _prefix(tokens: np.ndarray, order: int) -> np.ndarray:
-    """The first tokens under the order that `order` stands for, as their keys."""
-    size = int(prefix_size(np.array(len(tokens))))
-    return np.partition(arrays.mix(tokens ^ np.uint64(order)), size - 1)[:size]
-
-
 def _side_by_side(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """The columns of each pair's `b`, sorted by `a`, whose own row (without `b`) comes ahead of its partners'."""
     group = F.pmod("b", F.lit(GROUPS)).cast("int").alias("group")
@@ -195,18 +232,33 @@ def _side_by_side(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFram
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. nodes: node, doc_id, n and bins of each node."""
-    pairs = _side_by_side(pairs, nodes, "n", "bins").mapInArrow(_maybe_similar, "a bigint, b bigint").checkpoint()
+    """The pairs (a, b) of nodes that are linked. nodes: node, doc_id and profile of each node."""
+    pairs = _side_by_side(pairs, nodes, *PROFILE).mapInArrow(_maybe_similar, "a bigint, b bigint").checkpoint()
     compared = nodes.select("node", "doc_id").join(pairs.select("a").union(pairs.select("b")).distinct(), F.col("node") == F.col("a"), "left_semi").checkpoint()
     # up to SMALL rows of two numbers are sent to the texts; more of them meet the texts in a shuffle
     few = F.broadcast(compared) if compared.count() <= SMALL else compared
     return _side_by_side(pairs, texts.join(few, "doc_id").select("node", "text"), "text").mapInArrow(_compare, "a bigint, b bigint").checkpoint()
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """node and label, for nodes with a link."""
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """node and label of all nodes with a link, after more links. Known components stand in for their nodes."""
+    for side in ("a", "b") if labels else ():
+        links = (links.join(labels.select(F.col("node").alias(side), "label"), side, "left")
+                 .withColumn(side, F.coalesce("label", side)).drop("label"))
     edges = links.select(F.col("b").alias("node"), "a").unionByName(links.select(F.col("a").alias("node"), "a"))
-    return component_labels(edges, "node", "a")
+    new = component_labels(edges, "node", "a")
+    if not labels:
+        return new
+    renamed = new.select(F.col("node").alias("label"), F.col("label").alias("merged"))
+    known = labels.join(renamed, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
+    return known.unionByName(new.join(labels, "node", "left_anti")).checkpoint()
+
+
+def _in_several_components(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their labels, of tokens whose nodes aren't all in one component."""
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
+    return labelled.join(mixed, "token", "left_semi").checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -223,40 +275,40 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    profile = texts.mapInArrow(_profile, "doc_id bigint, node bigint, token bigint, n bigint, bins binary").checkpoint()
-    documents = profile.where("token is null").select("doc_id", "node", "n")
-    frequent = (profile.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow())  # at most FREQUENT rows
-    token = frequent.column(0).to_numpy().view(np.uint64)
-    by_hash = np.argsort(token)
-    last = (token[by_hash], (len(token) - 1 - by_hash).astype(np.uint64))
-
-    meetings = (texts.where(F.col("doc_id").isNotNull()).mapInArrow(_prefixes(last), "token bigint, n bigint, node bigint")
+    profile = texts.mapInArrow(_profile, "doc_id bigint, node bigint, n bigint, bins binary, second binary, third binary, counts binary").checkpoint()
+    documents = profile.where("counts is null").select("doc_id", "node", "n")
+    counts = _ngram_counts(profile.where("counts is not null").select("counts"))
+
+    meetings = (texts.where(F.col("doc_id").isNotNull()).mapInArrow(_prefixes(counts), "token bigint, n bigint, node bigint, left bigint")
                 .repartition("token").sortWithinPartitions("token", "n", "node")
-                .mapInArrow(_meetings, "token bigint, n bigint, node bigint, centre_n bigint, centre bigint").checkpoint())
-    nodes = (profile.where("doc_id is not null and n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "n", "bins")).alias("first"))
+                .mapInArrow(_meetings, ", ".join(f"{x} bigint" for x in MEETING)).checkpoint())
+    nodes = (profile.where("doc_id is not null and n > 0").groupBy("node").agg(F.min(F.struct("doc_id", *PROFILE)).alias("first"))
              .select("node", "first.*").checkpoint())
 
-    near = lambda small, large: F.col(small) * 100 >= F.col(large) * PERCENT
-    with_first = meetings.where(near("centre_n", "n")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _similar(with_first, nodes, texts)
-
-    members = meetings.select("token", "node", "n").union(meetings.select("token", "centre", "centre_n").distinct())
-    labels = _components(links)
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    open_members = labelled.join(mixed, "token", "left_semi")
-    a, b = (open_members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "label"))) for x in "ab")
-    across = (a.join(b, "token").where((F.col("label_a") < F.col("label_b")) & near("n_a", "n_b") & near("n_b", "n_a"))
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(with_first, ["a", "b"], "left_anti"))
-    more = _similar(across, nodes, texts)
-    for side in ("a", "b"):  # these links join whole components, which their labels stand for
-        more = (more.join(labels.select(F.col("node").alias(side), "label"), side, "left")
-                .withColumn(side, F.coalesce("label", side)).drop("label"))
-    merged = _components(more.select("a", "b")).select(F.col("node").alias("label"), F.col("label").alias("merged"))
-
-    grouped = (documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
-               .join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")))
+    def near(*sides: tuple[str, str]) -> Column:
+        """Whether two sets can be similar if a token is the first they share: what is left of each must hold the rest."""
+        (n, left), (m, other_left) = sides
+        return (100 + PERCENT) * F.least(left, other_left) >= PERCENT * (F.col(n) + F.col(m))
+    compared = (meetings.where(near(("centre_n", "centre_left"), ("n", "left")))
+                .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
+    labels = _merged(None, _similar(compared, nodes, texts))
+
+    # where the first node isn't similar to all others, a few more comparisons join most of a large group
+    members = meetings.select("token", "node", "n", "left").union(meetings.select("token", "centre", "centre_n", "centre_left").distinct())
+    members = _in_several_components(members, labels)
+    some = (members.select("token", "node", "label").repartition("token").sortWithinPartitions("token", F.xxhash64("token", "node"))
+            .mapInArrow(_neighbours, "a bigint, b bigint").distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
+    labels = _merged(labels, _similar(some, nodes, texts))
+
+    # all pairs that are still in different components
+    members = _in_several_components(members.drop("label"), labels)
+    a, b = (members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "left", "label"))) for x in "ab")
+    across = (a.join(b, "token").where((F.col("label_a") < F.col("label_b")) & near(("n_a", "left_a"), ("n_b", "left_b")))
+              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+              .join(compared, ["a", "b"], "left_anti").join(some, ["a", "b"], "left_anti"))
+    labels = _merged(labels, _similar(across, nodes, texts))
+
+    grouped = documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

@@ -28,7 +28,7 @@ from logfold.session import new_work_dir
 
 BLOCK_TOKENS = 1 << 20
 SLICE_BYTES = 1 << 19  # of text encoded at once; more takes more memory and saves no time
-KNOWN_PIECES = 1 << 19  # about 60 bytes each
+KNOWN_PIECES = 1 << 20  # about 60 bytes each
 ENCODED_AT_ONCE = 1 << 11  # pieces; the tokenizer's own objects are much larger than the ids
 BLOCKS = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
@@ -146,7 +146,6 @@ def _encode(tokenizer: str, end_id: int) -> Callable:
                 waiting, number, size = [], number + 1, 0
         if waiting:
             yield block()
-        encoder.forget()  # an idle worker keeps only the tokenizer
     return run
 
 

@@ -1,10 +1,13 @@
 """Targets against resharing step by step, and the mix against its promises. All texts are made up for the test."""
 
+import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from logfold.llm.mixture import alternating_weights, mix_sources, repeat_documents, targets
+from logfold.llm.mixture import alternating_weights, mix_sources, repeat_documents, solve_duals, targets
 
 
 def reshare(sizes):
@@ -49,7 +52,7 @@ def test_mix_meets_its_targets(documents):
     for source, (target, taken) in by_source.items():
         assert abs(target - taken) <= (3 if source == "tiny" else 0.01 * target), (source, target, taken)
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs).collect()))
-    out = repeat_documents(docs, mix)
+    out = repeat_documents(docs)
     assert out.columns == docs.columns and out.count() >= len(rows) / 3
     assert mix_sources(documents([])).collect() == []
 
@@ -59,3 +62,24 @@ def test_leaning_prefers_documents(documents):
     got = mix_sources(docs, leaning=F.when(F.col("doc_id") < 200, 1.0).otherwise(0.0))
     first, last = (got.where(c).agg(F.sum("taken")).first()[0] for c in ("doc_id < 200", "doc_id >= 200"))
     assert first > 1.5 * last and abs(first + last - 4000) <= 20
+
+
+def test_repeated_rows_meet_their_targets_without_ids(documents):
+    r = random.Random(5)
+    rows = [(r.choice([None, None, 7, i]), "w " * r.randint(5, 40), r.choice("aabc")) for i in range(600)]
+    docs = documents(rows)
+    want = {x.source: x.target for x in mix_sources(docs).collect()}
+    got = {}
+    for x in repeat_documents(docs).collect():
+        got[x.source] = got.get(x.source, 0) + len(x.text.split())
+    assert got.keys() == want.keys() and all(abs(got[s] - t) <= 0.01 * t for s, t in want.items()), (got, want)
+
+
+def test_newton_steps_find_the_duals(spark):
+    groups = spark.createDataFrame([("a", 0.0, 100), ("b", 0.0, 300), ("b", 1.0, 50)], "source string, leaning double, size bigint")
+    sources = spark.createDataFrame([("a", 100, 40.0), ("b", 350, 700.0)], "source string, source_size bigint, target double")
+    duals = {x.source: x.dual for x in solve_duals(groups, sources).collect()}
+    rate = lambda source, leaning: min(3, math.exp(duals[source] + leaning))
+    assert abs(100 * rate("a", 0) - 40) < 1e-6 and abs(300 * rate("b", 0) + 50 * rate("b", 1) - 700) < 1e-4
+    with pytest.raises(RuntimeError):
+        solve_duals(groups, sources, steps=1)
