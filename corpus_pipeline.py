@@ -32,7 +32,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    return mixture.repeat_documents(docs, mixture.mix_sources(docs))
+    return mixture.repeat_documents(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
