@@ -39,6 +39,9 @@ KINDS = {
     "token": r"(?<![\w/+-])(?=[\w/+-]{20})(?=[A-Za-z_/+-]*+\d)(?<=(?i:token|secret|password|key)[\"']? ?[=:] ?[\"']?)[\w/+-]++=*+",
 }
 ENTITY = "|".join(KINDS.values())
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+MOST_DRAWS = 20  # for forms of fixed length
 LATIN = ("ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "wi", "yo", "ka", "le")
 CYRILLIC = ("ба", "де", "фи", "го", "лу", "ма", "не", "пи", "ро", "су", "та", "ве", "ви", "жо", "ка", "ле")
 
@@ -87,10 +90,10 @@ def _draw(secret: str) -> Column:
         F.concat(syllable(LATIN), F.when(female, "na").otherwise("no")))
     given = F.when(cyrillic, before(CYRILLIC)).otherwise(before(LATIN))
     token = F.when(F.col("plain").rlike("^[0-9a-f]+$"), F.rpad(stream, F.length("plain"), stream)).otherwise(shape(F.col("plain")))
-    return (F.when(_is("email"), F.concat(shape(F.substring_index("plain", "@", 1)), F.lit("@"), letter(number(F.lit(60)), "a"),
+    return (F.when(_is("email"), F.concat(shape(F.substring_index("plain", "@", 1)), F.substring(stream, F.lit(64), F.col("draw")), F.lit("@"), letter(number(F.lit(60)), "a"),
                                           letter(number(F.lit(61)), "a"), F.lit(".example.org")))
             .when(_is("address"), octets).when(_is("card"), F.concat(card, check.cast("string")))
-            .when(_is("phone"), tail(1)).when(_is("key"), tail(4)).when(_is("token"), token)
+            .when(_is("phone"), F.concat(F.regexp_extract("plain", COUNTRY_CODE, 0), shape(F.regexp_replace("plain", COUNTRY_CODE, "")))).when(_is("key"), tail(4)).when(_is("token"), token)
             .otherwise(F.concat(title, given, F.initcap(name))))
 
 
@@ -106,13 +109,20 @@ def _written_like(value: Column, surrogate: Column) -> Column:
 
 
 def choose_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """A surrogate for each distinct (kind, plain); no two are equal and none is in the table itself."""
+    """A surrogate for each distinct (kind, plain); no two are equal and none is in the table itself.
+
+    E-mail addresses and names get longer with each draw, so there are always
+    enough. The other forms have a fixed length: where so many entities share a form
+    that MOST_DRAWS draws find no free surrogate, the last draw stands, though
+    another entity may have it too.
+    """
     drawn = entities.select("kind", "plain").distinct().withColumn("draw", F.lit(0)).checkpoint()
     real = drawn.select("kind", F.col("plain").alias("surrogate"), F.lit(True).alias("real"))
     same = Window.partitionBy("kind", "surrogate").orderBy("draw", "plain")
     while True:
         drawn = (drawn.withColumn("surrogate", _draw(secret)).join(real, ["kind", "surrogate"], "left")
-                 .withColumn("again", F.col("real").isNotNull() | (F.row_number().over(same) > 1)).drop("real").checkpoint())
+                 .withColumn("again", F.col("real").isNotNull() | (F.row_number().over(same) > 1)).drop("real")
+                 .withColumn("again", F.col("again") & (F.col("kind").isin("email", "name") | (F.col("draw") < MOST_DRAWS))).checkpoint())
         if drawn.where("again").isEmpty():
             return drawn.select("kind", "plain", "surrogate")
         drawn = drawn.select("kind", "plain", (F.col("draw") + F.col("again").cast("int")).alias("draw"))
