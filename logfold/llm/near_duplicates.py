@@ -222,10 +222,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _side_by_side(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    """The columns of each pair's `b`, sorted by `a`, whose own row (without `b`) comes ahead of its partners'."""
+    """The columns of each pair's `b`, sorted by `a`, whose own row (without `b`) comes ahead of its partners'.
+
+    Up to SMALL pairs of two numbers are sent to the nodes, whose texts are then
+    shuffled for their pairs only; more pairs meet the nodes in a shuffle.
+    """
+    sent = F.broadcast if pairs.count() <= SMALL else lambda x: x
     group = F.pmod("b", F.lit(GROUPS)).cast("int").alias("group")
-    partners = pairs.join(nodes, F.col("b") == F.col("node")).select("a", "b", group, *columns)
-    own = pairs.select("a", group).distinct().join(nodes, F.col("a") == F.col("node")).select(
+    partners = nodes.join(sent(pairs), F.col("b") == F.col("node")).select("a", "b", group, *columns)
+    own = nodes.join(sent(pairs.select("a", group).distinct()), F.col("a") == F.col("node")).select(
         "a", F.lit(None).cast("bigint").alias("b"), "group", *columns)
     return (partners.unionByName(own).repartition("a", "group").sortWithinPartitions("a", "group", F.col("b").asc_nulls_first())
             .select("a", "b", *columns))
@@ -233,9 +238,8 @@ def _side_by_side(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFram
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are linked. nodes: node, doc_id and profile of each node."""
-    pairs = _side_by_side(pairs, nodes, *PROFILE).mapInArrow(_maybe_similar, "a bigint, b bigint").checkpoint()
+    pairs = _side_by_side(pairs.checkpoint(), nodes, *PROFILE).mapInArrow(_maybe_similar, "a bigint, b bigint").checkpoint()
     compared = nodes.select("node", "doc_id").join(pairs.select("a").union(pairs.select("b")).distinct(), F.col("node") == F.col("a"), "left_semi").checkpoint()
-    # up to SMALL rows of two numbers are sent to the texts; more of them meet the texts in a shuffle
     few = F.broadcast(compared) if compared.count() <= SMALL else compared
     return _side_by_side(pairs, texts.join(few, "doc_id").select("node", "text"), "text").mapInArrow(_compare, "a bigint, b bigint").checkpoint()
 
@@ -297,7 +301,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = meetings.select("token", "node", "n", "left").union(meetings.select("token", "centre", "centre_n", "centre_left").distinct())
     members = _in_several_components(members, labels)
     some = (members.select("token", "node", "label").repartition("token").sortWithinPartitions("token", F.xxhash64("token", "node"))
-            .mapInArrow(_neighbours, "a bigint, b bigint").distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
+            .mapInArrow(_neighbours, "a bigint, b bigint").distinct().join(compared, ["a", "b"], "left_anti"))
+    some = some.checkpoint()
     labels = _merged(labels, _similar(some, nodes, texts))
 
     # all pairs that are still in different components
