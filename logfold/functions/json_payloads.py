@@ -58,6 +58,8 @@ def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> Da
     single = (F.coalesce(F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(_SENTINEL_VALUE), F.lit(False))
               & F.try_variant_get(F.col(w), "$[2]", "variant").isNull())
     trimmed = F.col(text)
+    # an object that ends early could bring the array's end along in its own text
+    single = single & (~trimmed.rlike(r"^[ \t\n\r]*\{") | trimmed.rlike(r"\}[ \t\n\r]*\z"))
     df = df.select("*", F.when(single, F.variant_get(F.col(w), "$[0]", "variant")).alias(v),
                    single.alias(f"{prefix}single"),
                    trimmed.rlike(r"^[ \t\n\r]*\{").alias(f"{prefix}is_object"),
@@ -105,15 +107,35 @@ def _base_reason(prefix: str) -> Column:
             .when(~F.col(f"{prefix}is_object"), F.lit("not_object")))
 
 
-def decode_transaction(df: DataFrame, text: str, prefix: str = "_t_") -> DataFrame:
+def decode_object(df: DataFrame, text: str, fields: dict[str, str], prefix: str = "_o_") -> DataFrame:
+    """Add the fields that the caller names from the JSON object in the column ``text``.
+
+    ``fields`` maps a field name to its kind: ``string``, ``number`` (decimal(38,18)),
+    ``integer`` (bigint) or ``datetime`` (timestamp_ntz). Each becomes a column, null
+    if the field is missing, null or of another kind. ``reason`` is ``malformed`` if
+    the text isn't one JSON value, ``not_object`` if that isn't an object, else null.
+    """
+    d = _staged(df, text, fields, prefix)
+    return _seal(d, prefix, [_base_reason(prefix).alias("reason"), *(_checked(prefix, name).alias(name) for name in fields)])
+
+
+def _checked(prefix: str, name: str) -> Column:
+    return F.when(F.col(f"{prefix}ok_{name}"), F.col(f"{prefix}val_{name}"))
+
+
+def decode_transaction(df: DataFrame, text: str, prefix: str = "_t_", more: dict[str, str] | None = None) -> DataFrame:
     """Add the decoded transaction of the JSON text column ``text``.
 
+    ``more`` names optional fields to decode too, as in :func:`decode_object`; they
+    never make a transaction invalid.
+
     Added columns: ``reason`` (null when valid; else ``malformed``, ``not_object``,
     ``bad_amount`` or ``bad_time``, first match wins), ``is_json_null`` (the
     payload is the JSON text ``null``), ``clientName``, ``amount``
     (decimal(38,18), exact) and ``transactionDateTime`` (timestamp_ntz).
     """
-    d = _staged(df, text, {"clientName": "string", "amount": "number", "transactionDateTime": "datetime"}, prefix)
+    more = more or {}
+    d = _staged(df, text, {"clientName": "string", "amount": "number", "transactionDateTime": "datetime", **more}, prefix)
     p = prefix
     reason = (F.when(_base_reason(p).isNotNull(), _base_reason(p))
               .when(~F.col(f"{p}ok_amount"), F.lit("bad_amount"))
@@ -123,7 +145,8 @@ def decode_transaction(df: DataFrame, text: str, prefix: str = "_t_") -> DataFra
                         (F.col(f"{p}single") & F.col(f"{p}is_null")).alias("is_json_null"),
                         F.col(f"{p}val_clientName").alias("clientName"),
                         F.when(valid, F.col(f"{p}val_amount")).alias("amount"),
-                        F.when(valid, F.col(f"{p}val_transactionDateTime")).alias("transactionDateTime")])
+                        F.when(valid, F.col(f"{p}val_transactionDateTime")).alias("transactionDateTime"),
+                        *(_checked(p, name).alias(name) for name in more)])
 
 
 def decode_account_total(df: DataFrame, text: str, prefix: str = "_a_") -> DataFrame:

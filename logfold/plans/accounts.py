@@ -47,12 +47,12 @@ def _ntz_micros(col: str) -> Column:
 # Decoding
 
 
-def decode_transactions(log: DataFrame) -> DataFrame:
+def decode_transactions(log: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
     """Records with a non-null key and value, decoded, one row per input row.
 
     Columns: topic, partition, offset, key (text), value (text), raw_key and
     raw_value (the original bytes), reason, is_json_null, clientName, amount,
-    transactionDateTime.
+    transactionDateTime, and the optional fields that ``more`` names with their kind.
 
     Decoding runs map-side, next to the scan. Callers filter and project to the
     columns they need and then de-duplicate (:func:`distinct_records`), so the
@@ -64,7 +64,7 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset",
         utf8_text("key").alias("key"), utf8_text("value").alias("value"),
         F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
-    return J.decode_transaction(d, "value")
+    return J.decode_transaction(d, "value", more=more)
 
 
 TRANSACTION_FIELDS = ("clientName", "amount", "transactionDateTime")
@@ -193,6 +193,32 @@ def invalid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invalid_transactions_from(_txn_log(spark, tables_dir))
 
 
+def account_totals_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the totals reject, with their reason; the JSON text ``null`` is skipped by both."""
+    return invalid_transactions_from(_txn_log(spark, tables_dir), include_json_null=False)
+
+
+def channel_report_from(log: DataFrame) -> DataFrame:
+    """Per payload field ``channel``: valid transactions, distinct accounts, and the sums of money in and out.
+
+    A first pass sums per channel and account, so that the distinct accounts of a busy
+    channel are counted by many tasks.
+    """
+    rows = decode_transactions(log, more={"channel": "string"}).where(F.col("reason").isNull())
+    valid = logs.distinct_records(rows.select("topic", "partition", "offset", "key", "amount", "channel"))
+    side = lambda condition: F.sum(F.when(condition, F.col("amount")).otherwise(F.lit(0).cast(J.AMOUNT_TYPE)))
+    accounts = valid.groupBy("channel", "key").agg(F.count(F.lit(1)).alias("n"), side(F.col("amount") > 0).alias("credits"),
+                                                   side(F.col("amount") < 0).alias("debits"))
+    return accounts.groupBy("channel").agg(
+        F.sum("n").alias("transactions"), F.count(F.lit(1)).alias("accounts"),
+        *(F.sum(x).cast(J.AMOUNT_TYPE).alias(x) for x in ("credits", "debits")))
+
+
+def channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account use per channel; transactions without a channel are the row with a null channel."""
+    return channel_report_from(_txn_log(spark, tables_dir))
+
+
 def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid transaction payloads bound to the fixed schema."""
     valid = valid_transactions(_txn_log(spark, tables_dir))

@@ -22,6 +22,7 @@ pass ``dedupe=False``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Context, Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -244,13 +245,12 @@ def run_windowed_account_totals(spark: SparkSession, source: str, checkpoint: st
 
 RUNNING_OUTPUT = ("key string, partition int, offset bigint, clientName string, totalAmount decimal(38,18), "
                   "transactionCount bigint, latestTransactionDateTime timestamp_ntz")
+EXACT = Context(prec=76)  # Python's default rounds sums to 28 digits
 RUNNING_STATE = "total string, count bigint, latest timestamp_ntz"
 
 
 def _running_step(key, batches, state):
     """Fold one key's records of a micro-batch in arrival order, emitting a row each."""
-    from decimal import Decimal
-
     import pandas as pd
 
     if state.exists:
@@ -261,7 +261,7 @@ def _running_step(key, batches, state):
     rows = pd.concat(list(batches)).sort_values(["partition", "offset"])
     out = []
     for r in rows.itertuples(index=False):
-        total += Decimal(r.amount)
+        total = EXACT.add(total, Decimal(r.amount))
         count += 1
         t = r.transactionDateTime
         latest = t if latest is None or t > latest else latest

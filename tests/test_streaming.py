@@ -1,5 +1,6 @@
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -165,3 +166,18 @@ def test_ticket_changelog_seat_lists_grow_by_prefix(spark, tables_dir):
         assert len(lists) > 1
         for earlier, later in zip(lists, lists[1:] + [final[title]]):
             assert later[:len(earlier)] == earlier
+
+
+def test_running_totals_keep_all_digits():
+    """A key's state holds 38 digits. The amounts are made up for the test."""
+    class State:
+        exists, get = True, ("12345678901234567890.123456789012345678", 1, None)
+
+        def update(self, value):
+            self.value = value
+    import pandas as pd
+    state, amount = State(), Decimal("0.000000000000000001")
+    rows = pd.DataFrame([("k", 0, 1, "N", amount, pd.Timestamp(2026, 2, 1))],
+                        columns=["key", "partition", "offset", "clientName", "amount", "transactionDateTime"])
+    (out,) = jobs._running_step(("k",), iter([rows]), state)
+    assert out.totalAmount[0] == Decimal("12345678901234567890.123456789012345679") and state.value[0] == str(out.totalAmount[0])
