@@ -1,4 +1,6 @@
 import datetime as dt
+import json
+import random
 from decimal import Decimal
 
 from logfold.plans import accounts, published
@@ -17,20 +19,18 @@ def test_no_transactions_give_no_rows(spark, tables_dir):
     assert accounts.account_totals(spark, tables_dir).collect() == []
 
 
-def test_single_transaction(spark, tables_dir):
-    write_log(spark, tables_dir, "txn_log", [
-        ("John", '{"clientName": "John", "amount": 50.0, "transactionDateTime": "2024-06-01T10:00:00"}', 0, 0)])
-    assert totals(spark, tables_dir) == {"John": ("John", Decimal(50), 1, D(2024, 6, 1, 10))}
-
-
-def test_three_transactions_two_keys(spark, tables_dir):
-    write_log(spark, tables_dir, "txn_log", [
-        ("John", '{"clientName": "John", "amount": 50.0, "transactionDateTime": "2024-06-01T10:00:00"}', 0, 0),
-        ("John", '{"clientName": "John", "amount": 25.0, "transactionDateTime": "2024-06-01T11:00:00"}', 0, 1),
-        ("Jane", '{"clientName": "Jane", "amount": 30.0, "transactionDateTime": "2024-06-01T12:00:00"}', 0, 2)])
-    assert totals(spark, tables_dir) == {
-        "John": ("John", Decimal(75), 2, D(2024, 6, 1, 11)),
-        "Jane": ("Jane", Decimal(30), 1, D(2024, 6, 1, 12))}
+def test_totals_equal_a_plain_fold(spark, tables_dir):
+    """Names change, times fall and amounts have either sign. All transactions are made up for the test."""
+    r, rows, want = random.Random(6), [], {}
+    for offset in range(60):
+        key, name, amount = r.choice(["x", "X", "y"]), r.choice(["Uma", "Ivo", None]), Decimal(r.randrange(-10**9, 10**9)).scaleb(-r.randrange(9))
+        time = D(2025, r.randint(1, 12), r.randint(1, 28), r.randrange(24))
+        rows.append((key, json.dumps({"transactionDateTime": time.isoformat(), "clientName": name}).replace("{", f'{{"amount": {amount:f}, '), 4, offset))
+        _, total, n, latest = want.get(key, (None, 0, 0, time))
+        want[key] = (name, total + amount, n + 1, max(latest, time))
+    r.shuffle(rows)
+    write_log(spark, tables_dir, "txn_log", rows)
+    assert totals(spark, tables_dir) == want
 
 
 # Made up for the test: names, keys and deliberately broken payloads are invented.
@@ -77,7 +77,6 @@ def test_odd_rows(spark, tables_dir):
 
 
 def test_json_output_parses_back(spark, tables_dir):
-    import json
     write_log(spark, tables_dir, "txn_log", ODD_ROWS)
     expect = totals(spark, tables_dir)
     for r in accounts.account_totals_json(spark, tables_dir).collect():

@@ -6,16 +6,13 @@ from logfold.functions import avro
 from tests.helpers import SALE_V1, SALE_V2, SUMMARY_V1, SUMMARY_V2
 
 
-def test_documented_sale_bytes():
-    # ("Good Movie", 2, ["3A", "3B"]) under sale v1, framed with schema id 1
-    body = bytes.fromhex("14476f6f64204d6f766965040404334104334200")
-    w = avro.parse_schema(SALE_V1)
-    assert avro.decode_body(avro.make_reader(w, w), body) == {
-        "movieTitle": "Good Movie", "ticketCount": 2, "seats": ["3A", "3B"]}
-    buf = bytearray()
-    avro.make_writer(w)({"movieTitle": "Good Movie", "ticketCount": 2, "seats": ["3A", "3B"]}, buf)
-    assert bytes(buf) == body
-    assert avro.frame(1, body)[:5] == bytes.fromhex("0000000001")
+def test_bytes_follow_the_specification():
+    # a title of three bytes, -65 as zigzag 129 in two bytes, and one block of an empty and a two-letter seat
+    record, body = {"movieTitle": "É1", "ticketCount": -65, "seats": ["", "ab"]}, bytes.fromhex("06c38931" "8101" "0400046162" "00")
+    schema, written = avro.parse_schema(SALE_V1), bytearray()
+    avro.make_writer(schema)(record, written)
+    assert written == body and avro.decode_body(avro.make_reader(schema, schema), body) == record
+    assert avro.frame(258, body) == b"\0\0\0\1\2" + body
 
 
 def test_block_layouts_and_resolution():
