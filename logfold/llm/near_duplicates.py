@@ -11,7 +11,9 @@ fixed size that n-grams share.
 
 Only components are wanted, so not every pair of a large group is made. At each
 token all documents are first compared with one of them, then with a few others
-in an order that differs from token to token. Pairs that still lie in different
+of about their length, and those not yet in their group with some more. Which others depends on one of a few orders that all
+tokens share, so documents with many tokens in common meet the same few again
+and again, which adds no pairs. Pairs that still lie in different
 components at some shared token follow; a pair within a component could add
 nothing.
 
@@ -44,7 +46,8 @@ GROUPS = 16
 BINS = 256
 PROFILE = ("n", "bins", "second", "third")
 SMALL = 1 << 20
-NEIGHBOURS = 2
+NEIGHBOURS = (2, 16, 64)
+NODE_ORDERS = 8
 MEETING = ["token", "n", "node", "left", "centre_n", "centre", "centre_left"]
 MORE_ORDERS = (0x51ED270B27D4EB4F, 0x2545F4914F6CDD1D)
 
@@ -166,14 +169,21 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = [[x[-1] for x in rows], [None, *(x[-1] for x in centre)]]
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a few consecutive nodes of a token that are in different components. Rows come sorted by token."""
-    for batch in batches:
-        token, node, label = (batch.column(i).to_numpy() for i in range(3))
-        for ahead in range(1, NEIGHBOURS + 1):
-            i = np.flatnonzero((token[ahead:] == token[:-ahead]) & (label[ahead:] != label[:-ahead]))
-            pair = np.sort(np.stack([node[i], node[i + ahead]]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
+def _neighbours(ahead: int) -> Callable:
+    """Pairs of consecutive nodes of a token, up to `ahead` apart, that are in different components.
+
+    Rows come sorted by token. Pairs that can't be similar if this token is the
+    first they share are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, node, label, n, left = (batch.column(i).to_numpy() for i in range(5))
+            for by in range(1, min(ahead, len(batch) - 1) + 1):
+                near = (100 + PERCENT) * np.minimum(left[by:], left[:-by]) >= PERCENT * (n[by:] + n[:-by])
+                i = np.flatnonzero((token[by:] == token[:-by]) & (label[by:] != label[:-by]) & near)
+                pair = np.sort(np.stack([node[i], node[i + by]]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
+    return run
 
 
 def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,20 +307,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
     labels = _merged(None, _similar(compared, nodes, texts))
 
-    # where the first node isn't similar to all others, a few more comparisons join most of a large group
+    # where the first node isn't similar to all others, some more comparisons join most of a large group
     members = meetings.select("token", "node", "n", "left").union(meetings.select("token", "centre", "centre_n", "centre_left").distinct())
-    members = _in_several_components(members, labels)
-    some = (members.select("token", "node", "label").repartition("token").sortWithinPartitions("token", F.xxhash64("token", "node"))
-            .mapInArrow(_neighbours, "a bigint, b bigint").distinct().join(compared, ["a", "b"], "left_anti"))
-    some = some.checkpoint()
-    labels = _merged(labels, _similar(some, nodes, texts))
+    for turn, ahead in enumerate(NEIGHBOURS):
+        members = _in_several_components(members, labels)
+        order = F.xxhash64(F.pmod("token", F.lit(NODE_ORDERS)), F.lit(turn), "node")
+        some = (members.select("token", "node", "label", "n", "left").repartition("token").sortWithinPartitions("token", order)
+                .mapInArrow(_neighbours(ahead), "a bigint, b bigint").distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
+        labels = _merged(labels, _similar(some, nodes, texts))
+        compared, members = compared.union(some), members.drop("label")
 
     # all pairs that are still in different components
-    members = _in_several_components(members.drop("label"), labels)
+    members = _in_several_components(members, labels)
     a, b = (members.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "left", "label"))) for x in "ab")
     across = (a.join(b, "token").where((F.col("label_a") < F.col("label_b")) & near(("n_a", "left_a"), ("n_b", "left_b")))
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-              .join(compared, ["a", "b"], "left_anti").join(some, ["a", "b"], "left_anti"))
+              .join(compared, ["a", "b"], "left_anti"))
     labels = _merged(labels, _similar(across, nodes, texts))
 
     grouped = documents.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
