@@ -398,14 +398,19 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int
     """Approximate quartiles and 99th percentile of valid amounts per transaction day.
 
     ``percentile_approx`` keeps a bounded summary per group; its rank error is at
-    most ``n / accuracy``.
+    most ``n / accuracy``. It works on doubles, which hold about 16 digits, so a
+    second pass picks the smallest exact amount of the day that reads as that double.
     """
-    valid = valid_transactions(_txn_log(spark, tables_dir), fields=("amount", "transactionDateTime"))
-    q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
-    out = (valid.groupBy(F.to_date("transactionDateTime").alias("day"))
-           .agg(F.count(F.lit(1)).alias("records"), q.alias("q")))
-    return out.select("day", "records",
-                      *[F.col("q")[i].cast(J.AMOUNT_TYPE).alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
+    valid = valid_transactions(_txn_log(spark, tables_dir), fields=("amount", "transactionDateTime")).select(
+        F.to_date("transactionDateTime").alias("day"), "amount", F.col("amount").cast("double").alias("near"))
+    names = ["p25", "p50", "p75", "p99"]
+    found = valid.groupBy("day").agg(F.count(F.lit(1)).alias("records"),
+                                     F.percentile_approx("near", [0.25, 0.5, 0.75, 0.99], accuracy).alias("q"))
+    exact = (valid.join(found.select("day", F.explode(F.array_distinct("q")).alias("near")), ["day", "near"])
+             .groupBy("day", "near").agg(F.min("amount").alias("amount")))
+    amounts = exact.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("near", "amount"))).alias("exact"))  # four at most
+    return found.join(amounts, "day").select(
+        "day", "records", *[F.col("exact")[F.col("q")[i]].cast(J.AMOUNT_TYPE).alias(n) for i, n in enumerate(names)])
 
 
 def client_account_links_from(valid: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 from decimal import Decimal
 
 from logfold.plans import accounts, published
-from tests.helpers import write_log
+from tests.helpers import txn, write_log
 
 D = dt.datetime
 
@@ -210,3 +210,12 @@ def test_kafka_options_read_committed_from_earliest():
     opts = kafka_stream_options("broker:9092", "ledger.payments")
     assert opts["startingOffsets"] == "earliest" and opts["kafka.isolation.level"] == "read_committed"
     assert opts["subscribe"] == "ledger.payments"
+
+
+def test_quantiles_are_exact_amounts(spark, tables_dir):
+    """Amounts, made up for the test, with more digits than a double holds."""
+    amounts = [f"{i}23457.12345678901234{i}" for i in range(1, 9)] + ["-0.000000000000000001", "0"]
+    write_log(spark, tables_dir, "txn_log", [("a", txn("n", x, "2026-02-01T10:00:00"), 0, i) for i, x in enumerate(amounts)])
+    row = accounts.amount_quantiles_approx(spark, tables_dir).first()
+    ranked = sorted(map(Decimal, amounts))
+    assert row.records == 10 and [row.p25, row.p50, row.p75, row.p99] == [ranked[i - 1] for i in (3, 5, 8, 10)]
