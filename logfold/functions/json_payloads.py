@@ -20,11 +20,6 @@ from pyspark.sql import types as T
 
 AMOUNT_TYPE = T.DecimalType(38, 18)
 
-# Sentinel appended after the payload inside a JSON array. A payload is exactly one
-# JSON value when the array parses to two elements and the second is the sentinel.
-_SENTINEL = "\\u0000eof"
-_SENTINEL_VALUE = "\u0000eof"
-
 # ISO-8601 local date-time as ISO_LOCAL_DATE_TIME reads it: 'T' separator, optional
 # seconds and up to nine fraction digits, no zone.
 ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
@@ -37,10 +32,18 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _end_mark(text: Column) -> Column:
+    """A hash of the text, which the text itself can't hold."""
+    return F.xxhash64(text).cast("string")
+
+
 def parse_single_json(text: str | Column) -> Column:
-    """Variant of ``[text, sentinel]``: non-null only if ``text`` holds one JSON value."""
-    wrapped = F.concat(F.lit("["), _c(text), F.lit(f',"{_SENTINEL}"]'))
-    return F.try_parse_json(wrapped)
+    """Variant of the array ``[text, end mark]``.
+
+    ``text`` is exactly one JSON value if the second element is its end mark. More
+    text after the value would stand there instead, even if it closes the array.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), _end_mark(_c(text)), F.lit('"]')))
 
 
 def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> DataFrame:
@@ -55,11 +58,8 @@ def _staged(df: DataFrame, text: str, fields: dict[str, str], prefix: str) -> Da
     w, v = f"{prefix}w", f"{prefix}v"
     df = df.withColumn(w, parse_single_json(F.col(text)))
     # the comparison is null if text after the value ends the array early
-    single = (F.coalesce(F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(_SENTINEL_VALUE), F.lit(False))
-              & F.try_variant_get(F.col(w), "$[2]", "variant").isNull())
+    single = F.coalesce(F.try_variant_get(F.col(w), "$[1]", "string") == _end_mark(F.col(text)), F.lit(False))
     trimmed = F.col(text)
-    # an object that ends early could bring the array's end along in its own text
-    single = single & (~trimmed.rlike(r"^[ \t\n\r]*\{") | trimmed.rlike(r"\}[ \t\n\r]*\z"))
     df = df.select("*", F.when(single, F.variant_get(F.col(w), "$[0]", "variant")).alias(v),
                    single.alias(f"{prefix}single"),
                    trimmed.rlike(r"^[ \t\n\r]*\{").alias(f"{prefix}is_object"),

@@ -12,6 +12,10 @@ TIME = '"transactionDateTime":"2026-02-03T04:05:06"'
 def test_transactions(spark):
     cases = {
         f'{{"amount":1,{TIME}}}]': ("malformed", None),
+        f'{{"amount":1,{TIME}}},"end"]': ("malformed", None),
+        f'{{"amount":1,{TIME}}},"\\u0000eof"] {{}}': ("malformed", None),
+        f'{{"amount":1,{TIME}}} {{}}': ("malformed", None),
+        f'{{"memo":["x","\\u0000eof"],"amount":1,{TIME}}}': (None, "1"),
         "[1]]": ("malformed", None),
         "[1]": ("not_object", None),
         '{"amount":1,"transactionDateTime":"2026-02-03T04:05:06\\n"}': ("bad_time", None),
