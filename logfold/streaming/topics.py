@@ -21,6 +21,7 @@ from logfold.plans.tickets import SUMMARY_OUT_ID
 from logfold.sources import logs
 from logfold.streaming import jobs
 from logfold.streaming.changelog import ChangelogSink
+from logfold.streaming.copies import first_copies
 
 PARTITIONS = 9
 ENDS = "partition int, next_offset bigint, version bigint"
@@ -120,13 +121,14 @@ def input_metrics_per_batch(stream: DataFrame, checkpoint: str, output: str) ->
     kept below ``output`` under their batch id, so a batch that is run again doesn't
     count twice. Batches without new records are left out.
     """
-    sizes = stream.select("topic", "partition", "offset", F.col("key").isNull().alias("no_key"), F.octet_length("value").alias("bytes"))
+    sizes = stream.select("topic", "partition", "offset", F.col("key").isNull().alias("no_key"),
+                          F.col("value").isNull().alias("no_value"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes"))
     sink = ChangelogSink(output)
 
     def measure(batch: DataFrame, batch_id: int) -> None:
         sink(batch.agg(F.count(F.lit(1)).alias("records"), F.count_if("no_key").alias("null_keys"),
-                       F.count_if(F.col("bytes").isNull()).alias("null_values"),
+                       F.count_if("no_value").alias("null_values"),
                        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("value_bytes")), batch_id)
-    jobs.run_to_end(_start(logs.distinct_records(sizes), measure, checkpoint, "append"))
+    jobs.run_to_end(_start(first_copies(sizes), measure, checkpoint, "append"))
     return (_read(sizes.sparkSession, output, f"{METRICS}, version bigint").where("records > 0")
             .select(F.col("version").alias("batch_id"), "records", "null_keys", "null_values", "value_bytes"))
