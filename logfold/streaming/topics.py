@@ -80,8 +80,9 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _start(result: DataFrame, sink: TopicSink | ChangelogSink, checkpoint: str, mode: str = "update") -> StreamingQuery:
-    return (result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).foreachBatch(sink).start())
+    writer = (result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True).foreachBatch(sink))
+    return jobs.start(writer, result.sparkSession)
 
 
 def account_totals_topic(stream: DataFrame, checkpoint: str, output: str, quarantine: str,

@@ -123,6 +123,20 @@ def test_input_tap_reports_metrics_per_micro_batch(spark, tables_dir):
     assert [(m["records"], m["null_keys"], m["null_values"]) for m in seen] == [(2, 1, 1), (2, 1, 0)]
 
 
+def test_state_has_its_own_number_of_partitions(spark, tables_dir):
+    src = _stage(spark, tables_dir, "txn_log", _made_up_transactions(), 2)
+    result = jobs.account_totals_stream(jobs.logs.read_log_stream(spark, src, max_files_per_trigger=1))
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("logfold.statePartitions", "3")
+    try:
+        q = jobs.start_changelog_query(result, os.path.join(tables_dir, "ck"), os.path.join(tables_dir, "out"))
+    finally:
+        spark.conf.unset("logfold.statePartitions")
+    jobs.run_to_end(q)
+    assert {s["numShufflePartitions"] for p in q.recentProgress for s in p["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles != "3"
+
+
 def _made_up_transactions(n=60):
     # Made-up accounts whose records interleave with rising offsets in one partition.
     return [(f"k{i % 4}", '{"clientName": "c%d", "amount": %d.5, "transactionDateTime": "2024-06-%02dT09:00:00"}'
