@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from logfold.llm import arrays
 from logfold.operators.graph import component_labels
+from logfold.operators.records import settled
 
 WORDS = 5
 PERCENT = 80
@@ -265,7 +266,7 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
         return new
     renamed = new.select(F.col("node").alias("label"), F.col("label").alias("merged"))
     known = labels.join(renamed, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
-    return known.unionByName(new.join(labels, "node", "left_anti")).checkpoint()
+    return settled(known.unionByName(new.join(labels, "node", "left_anti")))
 
 
 def _in_several_components(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logfold.operators.records import settled
+
 
 def component_labels(edges: DataFrame, item: str, attribute: str) -> DataFrame:
     """Map each item of ``edges`` to the smallest item of its connected component.
@@ -26,7 +28,7 @@ def component_labels(edges: DataFrame, item: str, attribute: str) -> DataFrame:
     until all are settled, so the loop always ends; hooking whole trees and
     jumping over labels keeps the rounds few for long chains in any numbering.
     """
-    pairs = edges.select(F.col(item).alias("_i"), F.col(attribute).alias("_a")).distinct().checkpoint()
+    pairs = settled(edges.select(F.col(item).alias("_i"), F.col(attribute).alias("_a")).distinct())
     labels = pairs.select("_i").distinct().withColumn("_l", F.col("_i")).checkpoint()
     while True:
         attr_label = pairs.join(labels, "_i").groupBy("_a").agg(F.min("_l").alias("_n"))

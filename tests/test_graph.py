@@ -43,3 +43,13 @@ def test_long_chains_settle_in_any_numbering(spark, monkeypatch):
     df = spark.createDataFrame(edges, "key string, name string")
     assert {r.key: r.label for r in component_labels(df, "key", "name").collect()} == expect
     assert len(rounds) <= 25
+
+
+def test_estimated_sizes_stay_small_when_labels_are_joined_again(spark, capsys):
+    edges = spark.range(20).selectExpr("id as item", "id div 2 as attribute")
+    for _ in range(4):
+        labels = component_labels(edges, "item", "attribute")
+        edges = edges.join(labels, "item").selectExpr("item", "label as attribute")
+    labels.explain("cost")
+    told = capsys.readouterr().out
+    assert "sizeInBytes=" in told and "E+" not in told
