@@ -29,7 +29,7 @@ from logfold.session import new_work_dir
 BLOCK_TOKENS = 1 << 20
 SLICE_BYTES = 1 << 19  # of text encoded at once; more takes more memory and saves no time
 KNOWN_PIECES = 1 << 20  # about 60 bytes each
-ENCODED_AT_ONCE = 1 << 11  # pieces; the tokenizer's own objects are much larger than the ids
+TEXT_BYTES, ENCODED_AT_ONCE = 1 << 10, 1 << 9  # of joined pieces, and such texts; the tokenizer's own objects are much larger than the ids
 BLOCKS = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
 # byte lengths of the four values that a control byte stands for
@@ -66,6 +66,9 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]  # a character of a token stands for a byte
         self.forget()
 
     def forget(self) -> None:
@@ -83,18 +86,37 @@ class PieceEncoder:
         new = np.ones(len(key), bool)
         new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != key[at < len(self.keys)]
         if new.any():
-            self._learn(key[new], at[new], [data[a:b].tobytes().decode() for a, b in zip(start[first[new]], end[first[new]], strict=True)])
+            self._learn(key[new], at[new], data, start[first[new]], end[first[new]])
         place = self.places[np.searchsorted(self.keys, key)][number]
         size = np.diff(self.off)[place]
         return self.ids[arrays.spread(self.off[place], size)], arrays.offsets(size)[np.searchsorted(start, off)]
 
-    def _learn(self, keys: np.ndarray, at: np.ndarray, texts: list[str]) -> None:
-        ids = [np.array(x.ids, "<u4") for i in range(0, len(texts), ENCODED_AT_ONCE)
-               for x in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+    def _learn(self, keys: np.ndarray, at: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        ids, first = self._encode_pieces(data[arrays.spread(start, end - start)], arrays.offsets(end - start))
         self.keys = np.insert(self.keys, at, keys)
         self.places = np.insert(self.places, at, len(self.off) - 1 + np.arange(len(keys)))
-        self.off = np.append(self.off, self.off[-1] + np.cumsum([len(x) for x in ids]))
-        self.ids = np.concatenate([self.ids, *ids])
+        self.off = np.append(self.off, self.off[-1] + first[1:])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_pieces(self, data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each piece's first one. Pieces are one text where the tokenizer splits between them anyway."""
+        split = np.zeros(len(data) + 1, bool)
+        split[piece_starts(data, np.array([0, len(data)]))] = True
+        begin = ~split[off[:-1]]
+        begin[1:] |= off[1:-1] // TEXT_BYTES != off[:-2] // TEXT_BYTES
+        begin[0] = True
+        ids, _ = self._encode_texts(data, np.append(off[:-1][begin], len(data)))
+        ends = arrays.offsets(self.token_bytes[ids])
+        first = np.searchsorted(ends, off)
+        if ends[-1] == len(data) and (ends[first] == off).all():
+            return ids, first
+        return self._encode_texts(data, off)  # some tokens don't stand for their own bytes
+
+    def _encode_texts(self, data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [data[a:b].tobytes().decode() for a, b in zip(off[:-1], off[1:], strict=True)]
+        ids = [np.array(x.ids, "<u4") for i in range(0, len(texts), ENCODED_AT_ONCE)
+               for x in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+        return np.concatenate(ids), arrays.offsets(np.array([len(x) for x in ids]))
 
 
 _encoders: dict[str, PieceEncoder] = {}

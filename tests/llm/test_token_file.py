@@ -35,6 +35,22 @@ def test_pieces_give_the_tokenizers_ids(tokenizer):
             assert ids[first[i]:first[i + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_pieces_are_encoded_together(tokenizer):
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    text, sent, whole = " ".join(f"w{i}x" for i in range(5000)), [], Tokenizer.from_file(tokenizer)
+    want = whole.encode(text, add_special_tokens=False).ids
+    for known in (True, False):  # without the tokens' lengths each piece is a text of its own
+        encoder = token_file.PieceEncoder(tokenizer)
+        encoder.tokenizer, encoder.token_bytes = Recorder(), encoder.token_bytes * known
+        sent.clear()
+        assert encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0].tolist() == want
+        assert (len(sent) < 100) == known
+
+
 def test_manifest(spark, documents, tokenizer, monkeypatch):
     monkeypatch.setattr(token_file, "BLOCK_TOKENS", 50)
     rows = [(i * 7 % 101, f"text number {i} " * (i % 9)) for i in range(101)] + [(200, None), (201, ""), (None, "no id")]
